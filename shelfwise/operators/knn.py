@@ -37,8 +37,11 @@ from pyspark.sql.types import (
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfwise.runtime import ship_package
+from shelfwise.sources.tables import scratch_path, write_snapshot
 
 DEFAULT_BLOCK_ROWS = 4096
+# Largest per-cell block table that is broadcast (one small row per cell).
+MAX_BROADCAST_CELLS = 200_000
 _MARGIN = 4e-6
 _QUERY_CHUNK = 512
 
@@ -156,15 +159,28 @@ def nearest_neighbours(
         *[F.col(c).alias(f"_p_{c}") for c in extra],
     )
 
-    # Sub-block counts per cell.  These tables have one row per cell; adaptive
-    # execution broadcasts them when their measured size allows.
+    # Both sides are written once: embedding or probing UDFs upstream run a
+    # single time, and the counting pass and the join read stored vectors.
+    spark = queries.sparkSession
+    path = scratch_path(spark, "knn")
+    q = write_snapshot(q, f"{path}/queries")
+    it = write_snapshot(it, f"{path}/items")
+
+    # Sub-block counts per cell: one row per cell.  Spark sizes an array column
+    # as a single element, so vector-carrying sides look tiny to the planner;
+    # only this per-cell table is ever broadcast, and only after its row count
+    # has been checked.  Beyond the limit the joins shuffle.
     q_blocks = q.groupBy("_cell").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / block_rows)).cast("int").alias("_nq")
     )
     i_blocks = it.groupBy("_cell").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / block_rows)).cast("int").alias("_ni")
     )
-    blocks = q_blocks.join(i_blocks, "_cell")
+    blocks = write_snapshot(q_blocks.join(i_blocks, "_cell"), f"{path}/blocks")
+    if blocks.count() <= MAX_BROADCAST_CELLS:
+        blocks = F.broadcast(blocks)
+    else:
+        blocks = blocks.hint("merge")
     qb = q.join(blocks, "_cell").select(
         "*",
         F.pmod(F.xxhash64("_qk"), F.col("_nq")).cast("int").alias("_qb"),

@@ -25,6 +25,7 @@ from shelfwise.operators.embedding import DEFAULT_BATCH_SIZE, DEFAULT_EMBEDDER,
 from shelfwise.operators.ivf import build_index, index_metadata, search_index
 from shelfwise.operators.knn import nearest_neighbours
 from shelfwise.plans.products import current_products, read_product_feed
+from shelfwise.plans.vectors import default_cells, default_nprobe
 from shelfwise.plans.warranties import read_warranty_files, warranty_rows
 from shelfwise.sources.tables import (
     path_exists,
@@ -46,6 +47,11 @@ EMBEDDED_COLUMNS = ["Uniq_Id", "Product_Title", "Product_Description", "Combo_Of
 VECTOR = "product_description_embedding"
 FINAL_COLUMNS = [*EMBEDDED_COLUMNS, VECTOR, "warranty_info"]
 
+# Vectors of the lexical stand-in embedder spread almost evenly over the
+# sphere (no cluster structure), so the question index probes cells holding at
+# least this many candidates; with a semantic model far fewer suffice.
+LEXICAL_MIN_CANDIDATES = 768
+
 SAMPLE_QUESTIONS = [
     "organic skin care products",
     "a moisturiser that is cruelty-free",
@@ -141,8 +147,6 @@ def embedded_questions(questions: DataFrame, embedder=DEFAULT_EMBEDDER) -> DataF
 
 def product_index(spark: SparkSession, data_dir: str, embedder=DEFAULT_EMBEDDER, cells: int | None = None) -> str:
     """Inverted-file index over the search items, built once per input version; returns its path."""
-    from shelfwise.plans.vectors import default_cells
-
     items = search_items(stored_product_final(spark, data_dir, embedder))
     sig = _signature(spark, data_dir, ["product_feed", "warranty_files"], f"{embedder.name}|{cells}")
     path = f"{workspace(spark)}/product_index/{sig}"
@@ -194,7 +198,8 @@ def passages(questions: DataFrame, hits: DataFrame) -> DataFrame:
         F.transform("_h", lambda h: F.struct(h["Product_Title"].alias("page_content"))).alias("passages"),
     )
     empty = F.array().cast("array<struct<page_content:string>>")
-    return questions.select("question_id", "input").join(shaped, "question_id", "left").select(
+    # Both sides grow with the question log; never broadcast the hit lists.
+    return questions.select("question_id", "input").join(shaped.hint("merge"), "question_id", "left").select(
         "question_id", "input", F.coalesce("passages", empty).alias("passages")
     )
 
@@ -285,7 +290,7 @@ def indexed_question_search(
     path = product_index(spark, data_dir, cells=cells)
     check_model(spark, path, DEFAULT_EMBEDDER)
     meta = index_metadata(spark, path)
-    probes = nprobe or max(1, (int(meta["cells"]) + 1) // 2)
+    probes = nprobe or default_nprobe(int(meta["cells"]), int(meta["rows"]), LEXICAL_MIN_CANDIDATES)
     questions = embedded_questions(questions_to_answer(read_questions(spark, data_dir)))
     hits = search_index(
         spark, path, questions, k,
