@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
@@ -130,8 +130,23 @@ def embed(text, embedder=DEFAULT_EMBEDDER, batch_size: int = DEFAULT_BATCH_SIZE)
             yield pd.Series(vectors, dtype=object)
 
     c = F.col(text) if isinstance(text, str) else text
-    return _embed(c)
+    # Marked nondeterministic so the optimizer never duplicates the model call
+    # or pushes a filter on its output below a shuffle (which would call the
+    # model on every row before deduplication).
+    return _embed.asNondeterministic()(c)
 
 
 def embedding_model_name(embedder=DEFAULT_EMBEDDER) -> str:
     return embedder.name
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before a costly per-row model call.
+
+    Inputs that arrive as a few large files would otherwise be embedded by a
+    few tasks; with at least one partition per core the UDF runs everywhere.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

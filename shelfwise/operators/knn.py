@@ -1,24 +1,33 @@
 """Exact k-nearest-neighbour joins between two tables of vectors, in bounded blocks.
 
-Both sides carry a *cell*: a value that a query and an item must share to be
-compared.  Exact search puts everything in one cell; the inverted-file index
-uses the probed centroid cells; competitor search uses the product category.
-
-A cell can be arbitrarily large (one category or centroid cell may hold a
-third of the catalogue), so each cell is cut into sub-blocks of at most
-``block_rows`` items and ``block_rows`` queries.  Queries are replicated to
-every item sub-block of their cell and items to every query sub-block; a
-cogroup on ``(cell, query block, item block)`` then hands each Python task one
-bounded pair of blocks.  Inside, distances come from one matrix product
-(NumPy/BLAS), and only the local top-k per query leaves the task, so no
-query-item pair is ever materialised as a row.  A final window keeps the top
-k per query across item blocks (Spark applies a group limit before its
+Every item lies in one *cell*, and every query names the cells it *probes*: a
+query is compared only with items of its probed cells.  Exact search puts
+everything in cell 0; the inverted-file index probes the ``nprobe`` nearest
+centroid cells; competitor search uses the product category as the cell.
+
+Queries are grouped into *query blocks* of at most ``block_rows`` rows by
+their first (nearest) probed cell, so the queries of a block probe similar
+cells.  Each block then receives the items of the cells its queries probe,
+cut into item sub-blocks of at most ``block_rows`` rows, and a cogroup on
+``(query block, item sub-block)`` hands every Python task one bounded pair.
+A query vector travels once per item sub-block of its block (usually once),
+never once per probed cell, and a huge cell (one category or centroid cell
+may hold a third of the catalogue) is split like any other.  Inside a task,
+distances come from one matrix product (NumPy/BLAS); pairs outside a query's
+probed cells are masked; only the local top-k per query leaves the task, so
+no query-item pair is ever materialised as a row.  A final window keeps the
+top k per query across sub-blocks (Spark applies a group limit before its
 shuffle).
 
 Distances are Euclidean, computed in double from the stored floats.  Ranking
 orders by distance rounded to 6 decimals, then by the tie key ascending.  The
 matrix product only preselects candidates (with a margin), and every kept
 candidate's distance is recomputed exactly from the element differences.
+
+Both inputs are written once to the workspace before blocking, so upstream
+embedding or probing UDFs run a single time.  The only broadcast tables are
+the per-cell and per-block counts, and only after their row counts are
+checked; beyond that limit the joins shuffle.
 """
 
 from __future__ import annotations
@@ -27,25 +36,24 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DoubleType,
-    IntegerType,
-    StructField,
-    StructType,
-)
-
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from shelfwise.runtime import ship_package
 from shelfwise.sources.tables import scratch_path, write_snapshot
 
 DEFAULT_BLOCK_ROWS = 4096
-# Largest per-cell block table that is broadcast (one small row per cell).
-MAX_BROADCAST_CELLS = 200_000
+# Largest count table that is broadcast (one small row per cell or block).
+MAX_BROADCAST_ROWS = 200_000
 _MARGIN = 4e-6
 _QUERY_CHUNK = 512
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """Broadcast a count table when its row count allows, else keep a shuffle join."""
+    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df.hint("merge")
+
+
 def _block_topk(
     q: pd.DataFrame,
     it: pd.DataFrame,
@@ -55,30 +63,39 @@ def _block_topk(
     out_cols: list[str],
     empty: pd.DataFrame,
 ) -> pd.DataFrame:
-    """Local top-k of every query of ``q`` among the items of ``it``."""
+    """Local top-k of every query of ``q`` among the items of ``it`` in its probed cells."""
     if q.empty or it.empty:
         return empty
     Q = np.stack(q["_qv"].to_numpy()).astype(np.float64)
     X = np.stack(it["_iv"].to_numpy()).astype(np.float64)
     xnorm = np.einsum("ij,ij->i", X, X)
     item_keys = it["_ik"].to_numpy()
+    item_cells = it["_cell"].to_numpy()
     tie = it["_tie"].to_numpy()
     qkeys = q["_qk"].to_numpy()
+    probes = [set(p) for p in q["_probes"].to_numpy()]
+    cells_here = list(pd.unique(item_cells))
+    every_query_probes_all = all(all(c in p for c in cells_here) for p in probes)
     frames = []
     for start in range(0, len(Q), _QUERY_CHUNK):
-        Qc = Q[start : start + _QUERY_CHUNK]
+        stop = min(start + _QUERY_CHUNK, len(Q))
+        Qc = Q[start:stop]
         qn = np.einsum("ij,ij->i", Qc, Qc)
         d2 = qn[:, None] + xnorm[None, :] - 2.0 * (Qc @ X.T)
         np.maximum(d2, 0.0, out=d2)
         dist = np.sqrt(d2)
+        if not every_query_probes_all:
+            chunk_probes = probes[start:stop]
+            for cell in cells_here:
+                probing = np.fromiter((cell in p for p in chunk_probes), dtype=bool, count=len(chunk_probes))
+                if not probing.all():
+                    dist[np.ix_(~probing, item_cells == cell)] = np.inf
         if exclude_self:
-            dist[qkeys[start : start + len(Qc)][:, None] == item_keys[None, :]] = np.inf
+            dist[qkeys[start:stop][:, None] == item_keys[None, :]] = np.inf
         if differ:
-            qd = q["_qd"].to_numpy()[start : start + len(Qc)]
-            same = qd[:, None] == it["_id"].to_numpy()[None, :]
+            same = q["_qd"].to_numpy()[start:stop][:, None] == it["_id"].to_numpy()[None, :]
             dist[same] = np.inf
-        n = dist.shape[1]
-        kk = min(k, n)
+        kk = min(k, dist.shape[1])
         kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1]
         thr = kth + _MARGIN
         rows, cols = np.nonzero((dist <= thr[:, None]) & np.isfinite(dist))
@@ -87,13 +104,7 @@ def _block_topk(
         diff = Qc[rows] - X[cols]
         exact = np.sqrt(np.einsum("ij,ij->i", diff, diff))
         cand = pd.DataFrame(
-            {
-                "_row": rows + start,
-                "_col": cols,
-                "distance": exact,
-                "_r": np.round(exact, 6),
-                "_t": tie[cols],
-            }
+            {"_row": rows + start, "_col": cols, "distance": exact, "_r": np.round(exact, 6), "_t": tie[cols]}
         )
         cand = cand.sort_values(["_row", "_r", "_t"], kind="mergesort")
         frames.append(cand.groupby("_row", sort=False).head(k))
@@ -103,9 +114,8 @@ def _block_topk(
     out = pd.DataFrame({"_qk": qkeys[best["_row"].to_numpy()], "distance": best["distance"].to_numpy()})
     picked = it.iloc[best["_col"].to_numpy()].reset_index(drop=True)
     for c in out_cols:
-        if c in ("_qk", "distance"):
-            continue
-        out[c] = picked[c].to_numpy()
+        if c not in ("_qk", "distance"):
+            out[c] = picked[c].to_numpy()
     return out[out_cols]
 
 
@@ -120,6 +130,7 @@ def nearest_neighbours(
     item_vector: str,
     item_columns: list[str] | None = None,
     query_cell: str | None = None,
+    query_probes: str | None = None,
     item_cell: str | None = None,
     exclude_self: bool = False,
     differ: tuple[str, str] | None = None,
@@ -128,8 +139,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Top ``k`` items per query: ``(query_key, rank, item_key, distance, *item_columns)``.
 
-    * ``query_cell``/``item_cell``: only pairs with equal cells are compared
-      (both absent: one cell).  Queries may appear in several cells (probing).
+    * ``item_cell`` with ``query_cell`` (one cell per query) or
+      ``query_probes`` (an array of cells, nearest first): only items of a
+      probed cell are compared.  Without them there is a single cell.
     * ``exclude_self``: never pair a query with an item of the same key.
     * ``differ=(q_col, i_col)``: only pairs whose values differ (NULL-free).
     * ``tie_key``: item column ordering equal rounded distances (default the key).
@@ -138,59 +150,68 @@ def nearest_neighbours(
     agree; that is checked where vectors are validated, not here.
     """
     ship_package()
+    spark = queries.sparkSession
     item_columns = [c for c in (item_columns or []) if c != item_key]
     tie_key = tie_key or item_key
     q_types = {f.name: f.dataType for f in queries.schema.fields}
     i_types = {f.name: f.dataType for f in items.schema.fields}
+    cell_type = i_types[item_cell] if item_cell else IntegerType()
 
-    q = queries.where(F.col(query_vector).isNotNull()).select(
+    if query_probes:
+        probes = F.col(query_probes)
+    elif query_cell:
+        probes = F.array(F.col(query_cell))
+    else:
+        probes = F.array(F.lit(0).cast(cell_type))
+    q = queries.select(
         F.col(query_key).alias("_qk"),
         F.col(query_vector).alias("_qv"),
-        (F.col(query_cell) if query_cell else F.lit(0)).alias("_cell"),
+        probes.alias("_probes"),
         *([F.col(differ[0]).alias("_qd")] if differ else []),
     )
     extra = [c for c in item_columns if c != tie_key]
-    it = items.where(F.col(item_vector).isNotNull()).select(
+    it = items.select(
         F.col(item_key).alias("_ik"),
         F.col(item_vector).alias("_iv"),
-        (F.col(item_cell) if item_cell else F.lit(0)).alias("_cell"),
+        (F.col(item_cell) if item_cell else F.lit(0).cast(cell_type)).alias("_cell"),
         F.col(tie_key).alias("_tie"),
         *([F.col(differ[1]).alias("_id")] if differ else []),
         *[F.col(c).alias(f"_p_{c}") for c in extra],
     )
 
-    # Both sides are written once: embedding or probing UDFs upstream run a
-    # single time, and the counting pass and the join read stored vectors.
-    spark = queries.sparkSession
+    # Vectors and probes often come straight from UDFs; filtering them only
+    # after the snapshot keeps the optimizer from evaluating the UDFs early.
     path = scratch_path(spark, "knn")
-    q = write_snapshot(q, f"{path}/queries")
-    it = write_snapshot(it, f"{path}/items")
-
-    # Sub-block counts per cell: one row per cell.  Spark sizes an array column
-    # as a single element, so vector-carrying sides look tiny to the planner;
-    # only this per-cell table is ever broadcast, and only after its row count
-    # has been checked.  Beyond the limit the joins shuffle.
-    q_blocks = q.groupBy("_cell").agg(
+    q = write_snapshot(q, f"{path}/queries").where(F.col("_qv").isNotNull() & (F.size("_probes") > 0))
+    q = q.withColumn("_primary", F.col("_probes")[0])
+    it = write_snapshot(it, f"{path}/items").where(F.col("_iv").isNotNull())
+
+    # Query blocks: (primary cell, block number) with at most block_rows queries.
+    q_counts = q.groupBy("_primary").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / block_rows)).cast("int").alias("_nq")
     )
-    i_blocks = it.groupBy("_cell").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / block_rows)).cast("int").alias("_ni")
+    q_counts = write_snapshot(q_counts, f"{path}/query_blocks")
+    q = q.join(_small(q_counts), "_primary").withColumn(
+        "_qb", F.pmod(F.xxhash64("_qk"), F.col("_nq")).cast("int")
+    ).drop("_nq")
+
+    # Cells each block needs, and item sub-blocks per block so that every
+    # sub-block holds at most block_rows items.
+    cell_sizes = write_snapshot(it.groupBy("_cell").agg(F.count(F.lit(1)).alias("_size")), f"{path}/cells")
+    needed = q.select("_primary", "_qb", F.explode("_probes").alias("_cell")).distinct()
+    needed = needed.join(_small(cell_sizes), "_cell")
+    per_block = needed.groupBy("_primary", "_qb").agg(
+        F.greatest(F.lit(1), F.ceil(F.sum("_size") / block_rows)).cast("int").alias("_ni")
     )
-    blocks = write_snapshot(q_blocks.join(i_blocks, "_cell"), f"{path}/blocks")
-    if blocks.count() <= MAX_BROADCAST_CELLS:
-        blocks = F.broadcast(blocks)
-    else:
-        blocks = blocks.hint("merge")
-    qb = q.join(blocks, "_cell").select(
-        "*",
-        F.pmod(F.xxhash64("_qk"), F.col("_nq")).cast("int").alias("_qb"),
-        F.explode(F.sequence(F.lit(0), F.col("_ni") - 1)).alias("_ib"),
-    ).drop("_nq", "_ni")
-    ib = it.join(blocks, "_cell").select(
-        "*",
-        F.explode(F.sequence(F.lit(0), F.col("_nq") - 1)).alias("_qb"),
-        F.pmod(F.xxhash64("_ik", "_tie"), F.col("_ni")).cast("int").alias("_ib"),
-    ).drop("_nq", "_ni")
+    needed = write_snapshot(needed.join(per_block, ["_primary", "_qb"]).drop("_size"), f"{path}/needed")
+    per_block = write_snapshot(per_block, f"{path}/blocks")
+
+    qb = q.join(_small(per_block), ["_primary", "_qb"]).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("_ni") - 1)).alias("_ib")
+    ).drop("_ni")
+    ib = it.join(_small(needed), "_cell").select(
+        "*", F.pmod(F.xxhash64("_ik", "_tie"), F.col("_ni")).cast("int").alias("_ib")
+    ).drop("_ni")
 
     out_fields = [
         StructField("_qk", q_types[query_key]),
@@ -207,7 +228,7 @@ def nearest_neighbours(
     def run(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
         return _block_topk(qpdf, ipdf, k, exclude_self, has_differ, out_cols, empty)
 
-    keys = ["_cell", "_qb", "_ib"]
+    keys = ["_primary", "_qb", "_ib"]
     local = qb.groupBy(*keys).cogroup(ib.groupBy(*keys)).applyInPandas(run, schema=out_schema)
 
     order = Window.partitionBy("_qk").orderBy(F.round("distance", 6), F.col("_tie"))
@@ -223,7 +244,7 @@ def nearest_neighbours(
 
 
 def euclidean_distance(a, b):
-    """Euclidean distance of two ``array<float>`` columns in double (native expression)."""
+    """Euclidean distance of two numeric array columns in double (native expression)."""
     ca = F.col(a) if isinstance(a, str) else a
     cb = F.col(b) if isinstance(b, str) else b
     sq = F.aggregate(

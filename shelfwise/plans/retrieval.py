@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.language import WHITESPACE
-from shelfwise.operators.embedding import DEFAULT_BATCH_SIZE, DEFAULT_EMBEDDER, embed
+from shelfwise.operators.embedding import DEFAULT_BATCH_SIZE, DEFAULT_EMBEDDER, embed, spread
 from shelfwise.operators.ivf import build_index, index_metadata, search_index
 from shelfwise.operators.knn import nearest_neighbours
 from shelfwise.plans.products import current_products, read_product_feed
@@ -92,7 +92,7 @@ def _rename(products: DataFrame) -> DataFrame:
 
 def embed_descriptions(products: DataFrame, embedder=DEFAULT_EMBEDDER, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Renamed product columns plus the description embedding, one row per product row."""
-    renamed = _rename(products)
+    renamed = spread(_rename(products))
     return renamed.select(
         *EMBEDDED_COLUMNS, embed("Product_Description", embedder, batch_size).alias(VECTOR)
     )
@@ -141,8 +141,50 @@ def search_items(product_final: DataFrame) -> DataFrame:
     return product_final.where(F.col(VECTOR).isNotNull()).distinct()
 
 
+# Per-text results join back to questions on (text, salt), so a text asked
+# thousands of times spreads over this many tasks instead of one.
+SALT = 32
+
+
+def distinct_texts(questions: DataFrame, embedder=DEFAULT_EMBEDDER) -> DataFrame:
+    """Each distinct question text once, with its embedding.
+
+    Shoppers ask the same few questions over and over; equal texts have equal
+    vectors and equal neighbours, so each text is embedded and searched once.
+    The distinct is an aggregate combined map-side, so hot texts cost nothing
+    extra in the shuffle.
+    """
+    texts = questions.select("input").distinct()
+    return spread(texts).select("input", embed("input", embedder).alias("embedding"))
+
+
+def to_questions(questions: DataFrame, per_text: DataFrame) -> DataFrame:
+    """Give every question the rows computed for its text (small rows, salted join)."""
+    salt = F.pmod(F.xxhash64("question_id"), F.lit(SALT)).cast("int")
+    q = questions.select("question_id", "input").withColumn("_salt", salt)
+    r = per_text.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT - 1))))
+    return q.join(r, ["input", "_salt"]).drop("_salt")
+
+
 def embedded_questions(questions: DataFrame, embedder=DEFAULT_EMBEDDER) -> DataFrame:
-    return questions.select("question_id", "input", embed("input", embedder).alias("embedding"))
+    """Every question with the embedding of its text (each distinct text embedded once).
+
+    The vectors are not salted; adaptive execution splits a hot text's
+    partition of the question side when it is skewed.
+    """
+    vectors = distinct_texts(questions, embedder)
+    return questions.select("question_id", "input").join(vectors, "input").select("question_id", "input", "embedding")
+
+
+def knn_by_text(questions: DataFrame, items: DataFrame, k: int, columns: list[str] | None = None) -> DataFrame:
+    """Top ``k`` items for every question, searched once per distinct text."""
+    hits = nearest_neighbours(
+        distinct_texts(questions), items, k,
+        query_key="input", query_vector="embedding",
+        item_key="Uniq_Id", item_vector=VECTOR,
+        item_columns=columns,
+    )
+    return to_questions(questions, hits)
 
 
 def product_index(spark: SparkSession, data_dir: str, embedder=DEFAULT_EMBEDDER, cells: int | None = None) -> str:
@@ -250,8 +292,8 @@ def embed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_product_knn(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     items = search_items(stored_product_final(spark, data_dir))
-    questions = embedded_questions(questions_to_answer(read_questions(spark, data_dir)))
-    return knn_products(questions, items, k).select("question_id", "rank", "Uniq_Id", "distance")
+    questions = questions_to_answer(read_questions(spark, data_dir))
+    return knn_by_text(questions, items, k).select("question_id", "rank", "Uniq_Id", "distance")
 
 
 def sample_question_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -279,8 +321,8 @@ def spf_filtered_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 def retrieve_product_passages(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     items = search_items(stored_product_final(spark, data_dir))
-    questions = embedded_questions(questions_to_answer(read_questions(spark, data_dir)))
-    hits = knn_products(questions, items, k, ["Product_Title"])
+    questions = questions_to_answer(read_questions(spark, data_dir))
+    hits = knn_by_text(questions, items, k, ["Product_Title"])
     return passages(questions, hits)
 
 
@@ -291,11 +333,12 @@ def indexed_question_search(
     check_model(spark, path, DEFAULT_EMBEDDER)
     meta = index_metadata(spark, path)
     probes = nprobe or default_nprobe(int(meta["cells"]), int(meta["rows"]), LEXICAL_MIN_CANDIDATES)
-    questions = embedded_questions(questions_to_answer(read_questions(spark, data_dir)))
+    questions = questions_to_answer(read_questions(spark, data_dir))
     hits = search_index(
-        spark, path, questions, k,
-        query_key="question_id", query_vector="embedding", nprobe=probes,
+        spark, path, distinct_texts(questions), k,
+        query_key="input", query_vector="embedding", nprobe=probes,
         item_columns=["Uniq_Id"], tie_key="Uniq_Id",
     )
-    return hits.select("question_id", "rank", "Uniq_Id", "distance")
+    per_text = hits.select("input", "rank", "Uniq_Id", "distance")
+    return to_questions(questions, per_text).select("question_id", "rank", "Uniq_Id", "distance")
 
