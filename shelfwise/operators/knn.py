@@ -49,9 +49,22 @@ _MARGIN = 4e-6
 _QUERY_CHUNK = 512
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Broadcast a count table when its row count allows, else keep a shuffle join."""
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df.hint("merge")
+def _bounded(df: DataFrame, path: str) -> tuple[DataFrame, bool]:
+    """A count table as a local relation when it has few rows, else a written table.
+
+    At most ``MAX_BROADCAST_ROWS + 1`` rows are fetched to decide.  Returns the
+    table and whether it is small enough to broadcast; beyond the limit it is
+    written and joined with a shuffle.
+    """
+    rows = df.limit(MAX_BROADCAST_ROWS + 1).collect()
+    if len(rows) <= MAX_BROADCAST_ROWS:
+        return df.sparkSession.createDataFrame(rows, df.schema), True
+    return write_snapshot(df, path), False
+
+
+def _join_side(df: DataFrame, small: bool) -> DataFrame:
+    """Broadcast a checked-small count table; otherwise force a shuffle join."""
+    return F.broadcast(df) if small else df.hint("merge")
 
 
 def _block_topk(
@@ -187,29 +200,30 @@ def nearest_neighbours(
     it = write_snapshot(it, f"{path}/items").where(F.col("_iv").isNotNull())
 
     # Query blocks: (primary cell, block number) with at most block_rows queries.
-    q_counts = q.groupBy("_primary").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / block_rows)).cast("int").alias("_nq")
+    q_counts, small = _bounded(
+        q.groupBy("_primary").agg(
+            F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / block_rows)).cast("int").alias("_nq")
+        ),
+        f"{path}/query_blocks",
     )
-    q_counts = write_snapshot(q_counts, f"{path}/query_blocks")
-    q = q.join(_small(q_counts), "_primary").withColumn(
-        "_qb", F.pmod(F.xxhash64("_qk"), F.col("_nq")).cast("int")
-    ).drop("_nq")
+    q = q.join(_join_side(q_counts, small), "_primary")
+    q = q.withColumn("_qb", F.pmod(F.xxhash64("_qk"), F.col("_nq")).cast("int")).drop("_nq")
 
     # Cells each block needs, and item sub-blocks per block so that every
     # sub-block holds at most block_rows items.
-    cell_sizes = write_snapshot(it.groupBy("_cell").agg(F.count(F.lit(1)).alias("_size")), f"{path}/cells")
+    cell_sizes, small = _bounded(it.groupBy("_cell").agg(F.count(F.lit(1)).alias("_size")), f"{path}/cells")
     needed = q.select("_primary", "_qb", F.explode("_probes").alias("_cell")).distinct()
-    needed = needed.join(_small(cell_sizes), "_cell")
+    needed = needed.join(_join_side(cell_sizes, small), "_cell")
     per_block = needed.groupBy("_primary", "_qb").agg(
         F.greatest(F.lit(1), F.ceil(F.sum("_size") / block_rows)).cast("int").alias("_ni")
     )
-    needed = write_snapshot(needed.join(per_block, ["_primary", "_qb"]).drop("_size"), f"{path}/needed")
-    per_block = write_snapshot(per_block, f"{path}/blocks")
+    needed, small = _bounded(needed.join(per_block, ["_primary", "_qb"]).drop("_size"), f"{path}/needed")
+    per_block = needed.select("_primary", "_qb", "_ni").distinct()
 
-    qb = q.join(_small(per_block), ["_primary", "_qb"]).select(
+    qb = q.join(_join_side(per_block, small), ["_primary", "_qb"]).select(
         "*", F.explode(F.sequence(F.lit(0), F.col("_ni") - 1)).alias("_ib")
     ).drop("_ni")
-    ib = it.join(_small(needed), "_cell").select(
+    ib = it.join(_join_side(needed, small), "_cell").select(
         "*", F.pmod(F.xxhash64("_ik", "_tie"), F.col("_ni")).cast("int").alias("_ib")
     ).drop("_ni")
 
