@@ -140,13 +140,20 @@ def embedding_model_name(embedder=DEFAULT_EMBEDDER) -> str:
     return embedder.name
 
 
-def spread(df: DataFrame) -> DataFrame:
+def model_partitions(spark) -> int:
+    """Partitions for model calls: at least one per core, and at least the shuffle width."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, width)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over the cluster before a costly per-row model call.
 
-    Inputs that arrive as a few large files would otherwise be embedded by a
-    few tasks; with at least one partition per core the UDF runs everywhere.
+    Inputs that arrive as a few large files, or shuffles that adaptive
+    execution coalesces, would otherwise be embedded by a few tasks.  An
+    explicit partition count is kept by adaptive execution; with ``keys`` the
+    rows are hash-partitioned, so a following aggregate on them needs no
+    further shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    n = model_partitions(df.sparkSession)
+    return df.repartition(n, *keys) if keys else df.repartition(n)

@@ -154,8 +154,8 @@ def distinct_texts(questions: DataFrame, embedder=DEFAULT_EMBEDDER) -> DataFrame
     The distinct is an aggregate combined map-side, so hot texts cost nothing
     extra in the shuffle.
     """
-    texts = questions.select("input").distinct()
-    return spread(texts).select("input", embed("input", embedder).alias("embedding"))
+    texts = spread(questions.select("input").distinct())
+    return texts.select("input", embed("input", embedder).alias("embedding"))
 
 
 def to_questions(questions: DataFrame, per_text: DataFrame) -> DataFrame:
