@@ -73,3 +73,14 @@ def test_spf_filter_runs_before_ranking(spark, sf001):
         "spf", retrieval.spf_value("Product_Title", "Product_Description")
     )
     assert len(out) == min(5, items.where("spf > 50").count())
+
+
+def test_search_per_distinct_text_equals_search_per_question(spark, sf001):
+    items = retrieval.search_items(retrieval.stored_product_final(spark, sf001))
+    questions = retrieval.questions_to_answer(retrieval.read_questions(spark, sf001))
+    by_text = retrieval.knn_by_text(questions, items, 3).select("question_id", "rank", "Uniq_Id")
+    per_question = retrieval.knn_products(retrieval.embedded_questions(questions), items, 3).select(
+        "question_id", "rank", "Uniq_Id"
+    )
+    assert by_text.exceptAll(per_question).count() == 0
+    assert per_question.exceptAll(by_text).count() == 0
