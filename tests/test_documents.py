@@ -37,6 +37,7 @@ BODY = (
 def test_paragraphs_skip_tables_and_keep_empty_ones():
     assert docx_paragraphs(make_docx(BODY)) == ["A", "", "B\tC\nD", " E "]
     assert docx_paragraphs(make_docx(BODY, with_rels=False)) == ["A", "", "B\tC\nD", " E "]
+    # Deliberately corrupt bytes, made up for the test.
     assert docx_paragraphs(b"not a zip archive") is None
     assert docx_paragraphs(None) is None
 
@@ -44,6 +45,7 @@ def test_paragraphs_skip_tables_and_keep_empty_ones():
 def test_file_names_and_extraction_on_executors(spark):
     folder = "file:/landing/warranty-docs/"
     good = make_docx(BODY)
+    # Made up for the test: a listing of generated files, one with deliberately corrupt bytes.
     rows = [
         (folder + "Warranty_P7.docx", good),
         (folder + "Warranty_a.doc.docx", good),
