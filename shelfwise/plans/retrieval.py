@@ -104,7 +104,7 @@ def attach_warranties(embedded: DataFrame, warranties: DataFrame) -> DataFrame:
     return embedded.join(w, embedded["Uniq_Id"] == w["_wid"], "left").select(*FINAL_COLUMNS)
 
 
-def _signature(spark: SparkSession, data_dir: str, tables: list[str], extra: str) -> str:
+def input_signature(spark: SparkSession, data_dir: str, tables: list[str], extra: str) -> str:
     """Fingerprint of input files (path, length, modification time) plus settings."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -123,7 +123,7 @@ def stored_product_final(spark: SparkSession, data_dir: str, embedder=DEFAULT_EM
     The embedded table is written before the warranty join, so embeddings
     are computed once per input version, never per downstream query.
     """
-    sig = _signature(spark, data_dir, ["product_feed", "warranty_files"], embedder.name)
+    sig = input_signature(spark, data_dir, ["product_feed", "warranty_files"], embedder.name)
     base = f"{workspace(spark)}/product_final/{sig}"
     if not path_exists(spark, f"{base}/_DONE"):
         products = current_products(read_product_feed(spark, data_dir))
@@ -190,7 +190,7 @@ def knn_by_text(questions: DataFrame, items: DataFrame, k: int, columns: list[st
 def product_index(spark: SparkSession, data_dir: str, embedder=DEFAULT_EMBEDDER, cells: int | None = None) -> str:
     """Inverted-file index over the search items, built once per input version; returns its path."""
     items = search_items(stored_product_final(spark, data_dir, embedder))
-    sig = _signature(spark, data_dir, ["product_feed", "warranty_files"], f"{embedder.name}|{cells}")
+    sig = input_signature(spark, data_dir, ["product_feed", "warranty_files"], f"{embedder.name}|{cells}")
     path = f"{workspace(spark)}/product_index/{sig}"
     if not path_exists(spark, f"{path}/metadata.json"):
         n = items.count()
