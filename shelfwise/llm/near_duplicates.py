@@ -95,17 +95,22 @@ def _sketch(size: int):
     return sketch
 
 
+def band_keys(signatures: np.ndarray) -> np.ndarray:
+    """A number for each band of each signature; equal numbers stand for equal bands."""
+    values = signatures.reshape(-1, BANDS, ROWS)
+    key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2]).copy()
+    for k in range(ROWS):
+        key = (key ^ values[:, :, k]) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(31)
+    return key.view(np.int64)
+
+
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 2000):
             part = batch.slice(start, 2000)
-            values = np.frombuffer(b"".join(part["signature"].to_pylist()), "<u2").reshape(-1, BANDS, ROWS)
-            key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2]).copy()
-            for k in range(ROWS):
-                key = (key ^ values[:, :, k]) * np.uint64(0x9E3779B97F4A7C15)
-                key ^= key >> np.uint64(31)
             nodes = np.repeat(part["node"].to_numpy(), BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(key.ravel().view(np.int64)), pa.array(nodes)], names=["band", "node"])
+            yield pa.RecordBatch.from_arrays([pa.array(band_keys(_signatures(part["signature"])).ravel()), pa.array(nodes)], names=["band", "node"])
 
 
 def _survivors(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
@@ -138,9 +143,9 @@ def _across(similarity: float):
     def compare(table: pa.Table) -> pa.Table:
         order = np.argsort(table["band"].to_numpy(), kind="stable")
         table = table.take(pa.array(order))
-        node, component, block = (table[c].to_numpy() for c in ("node", "component", "block"))
+        band, node, component, block = (table[c].to_numpy() for c in ("band", "node", "component", "block"))
         signed, found = _signatures(table["signature"]), []
-        edges = np.flatnonzero(np.diff(table["band"].to_numpy(), prepend=0, append=0) != 0)
+        edges = np.flatnonzero(np.diff(band)) + 1
         edges = np.unique(np.concatenate([[0], edges, [len(node)]]))
         for start, stop in zip(edges, edges[1:]):
             left = np.arange(start, stop)[block[start:stop] == table["i"][0].as_py()]
@@ -149,8 +154,15 @@ def _across(similarity: float):
                 same = (signed[some, None, :BATCH] == signed[None, right, :BATCH]).sum(axis=2)
                 x, y = np.nonzero((same >= fewest) & (component[some, None] != component[None, right]))
                 x, y = some[x], right[y]
+                if table["i"][0] == table["j"][0]:  # both orders of a pair meet here
+                    x, y = x[x < y], y[x < y]
                 alive = _survivors(signed[x], signed[y], similarity)
-                found.append(np.stack([node[x[alive]], node[y[alive]]]))
+                x, y = x[alive], y[alive]
+                if len(x):  # a pair may share several bands and is reported in the first
+                    keys = band_keys(signed[x])
+                    first = np.argmax(keys == band_keys(signed[y]), axis=1)
+                    here = keys[np.arange(len(x)), first] == band[start]
+                    found.append(np.stack([node[x[here]], node[y[here]]]))
         a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
@@ -198,7 +210,7 @@ class _Links:
             "band", "node", "component", "signature", "block",
             F.pmod("band", F.lit(groups)).alias("g"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
         )
-        return dealt.groupBy("g", "i", "j").applyInArrow(_across(self.similarity), "a long, b long").distinct()
+        return dealt.groupBy("g", "i", "j").applyInArrow(_across(self.similarity), "a long, b long")
 
     def confirm(self, near: DataFrame) -> DataFrame:
         """The likely pairs that are links on their full sets, stored."""
@@ -230,11 +242,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     nodes = full.join(first.withColumnRenamed("content", "_content"), (F.col("doc_id") == F.col("node")) & (F.col("content") == F.col("_content")))
     nodes = write_snapshot(nodes.select("node", "signature"), scratch_path(spark, "nodes"))
 
-    bands = write_snapshot(nodes.mapInArrow(_bands, "band long, node long"), scratch_path(spark, "bands"))
+    bands = nodes.mapInArrow(_bands, "band long, node long").repartition("band")  # one shuffle for both uses
     shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("pivot")).where("n > 1")
     buckets = write_snapshot(bands.join(shared, "band").select("band", "node", "pivot"), scratch_path(spark, "buckets"))
 
-    check = _Links(nodes, texts, shingle, percent)
+    signed = nodes.join(buckets.select("node").distinct(), "node", "left_semi")
+    signed = write_snapshot(signed, scratch_path(spark, "signatures"))
+    check = _Links(signed, texts, shingle, percent)
     pairs = buckets.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     links, turn = None, 0
     while True:
