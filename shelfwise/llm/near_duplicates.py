@@ -264,7 +264,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         )
         members = members.join(several.where("low < high").select("band", "pivot"), "band")
         members = write_snapshot(members, scratch_path(spark, "open-buckets"))
-        if found.count() * 100 < pairs.count():
+        if found.count() * 100 <= pairs.count():
             break
         pairs = members.where("component <> pivot.component").select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct()
     found = check.confirm(check.likely_across(members.drop("pivot")))
