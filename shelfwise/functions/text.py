@@ -12,15 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction and
-# an optional exponent.
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# an optional exponent.  ``\z`` is the very end: ``$`` would allow a line break after it.
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # An integer id, optionally followed by a point and digits (12.7 reads as 12).
-INTEGER_PART = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
+INTEGER_PART = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 
 # A number that may be rounded to a whole number: digits with an optional
 # fraction (or a bare fraction) and an optional exponent.
-ROUNDABLE_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+ROUNDABLE_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Flag spellings read as true and as false, compared case-insensitively.
 TRUE_WORDS = ("t", "true", "y", "yes", "1")
@@ -71,9 +71,3 @@ def parse_numeric_id(c) -> Column:
     """
     t = trim_spaces(c)
     return F.when(t.rlike(ROUNDABLE_NUMBER), t.try_cast("decimal(10,0)"))
-
-
-def blank_to_null(c) -> Column:
-    """NULL for NULL or empty text, else the text."""
-    x = _col(c)
-    return F.when(x != "", x)

@@ -19,6 +19,7 @@ import io
 import posixpath
 import zipfile
 import xml.etree.ElementTree as ET
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -52,9 +53,18 @@ def _main_part(pkg: zipfile.ZipFile) -> str | None:
     return "word/document.xml" if "word/document.xml" in names else None
 
 
+def _runs(p: ET.Element) -> Iterator[ET.Element]:
+    """The paragraph's own runs and those of its links; text boxes within runs are not its text."""
+    for child in p:
+        if child.tag == f"{W}r":
+            yield child
+        elif child.tag == f"{W}hyperlink":
+            yield from child.iterfind(f"{W}r")
+
+
 def _paragraph_text(p: ET.Element) -> str:
     out = []
-    for run in p.iter(f"{W}r"):
+    for run in _runs(p):
         for child in run:
             tag = child.tag
             if tag == f"{W}t":
@@ -76,7 +86,7 @@ def docx_paragraphs(content: bytes | None) -> list[str] | None:
             if part is None:
                 return None
             root = ET.fromstring(pkg.read(part))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, OSError, EOFError):
+    except Exception:  # damaged, encrypted or odd packages fail in many ways, and each concerns this file alone
         return None
     if root.tag != f"{W}document":
         return None

@@ -30,7 +30,7 @@ from shelfwise.functions.text import (
     parse_float,
     trim_spaces,
 )
-from shelfwise.sources.tables import append_table, ensure_table, read_table
+from shelfwise.sources.tables import append_table, ensure_table, log_load, read_table
 
 # Raw feed column -> product_data column, in product_data order, with its type.
 PRODUCT_COLUMNS = [
@@ -66,8 +66,9 @@ def read_product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_date(source_file) -> F.Column:
+    """The date folder of an export's path, or NULL when it has none."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
-    return F.to_date(F.regexp_extract(c, EXPORT_DATE_PATTERN, 1), "yyyy-MM-dd")
+    return F.regexp_extract(c, EXPORT_DATE_PATTERN, 1).try_cast("date")
 
 
 def well_formed(feed: DataFrame) -> DataFrame:
@@ -118,13 +119,13 @@ def ingest_product_feed(feed: DataFrame, table: str = "product_data") -> int:
     """Append this load's typed rows to ``table`` (created if absent); return rows appended."""
     spark = feed.sparkSession
     ensure_table(spark, table, PRODUCT_DATA_SCHEMA)
-    return append_table(typed_products(feed), table)
+    return log_load(spark, table, append_table(typed_products(feed), table))
 
 
 def quarantine_product_feed(feed: DataFrame, table: str = "product_data_quarantine") -> int:
     spark = feed.sparkSession
     ensure_table(spark, table, QUARANTINE_SCHEMA)
-    return append_table(malformed_products(feed), table)
+    return log_load(spark, table, append_table(malformed_products(feed), table))
 
 
 def price_readings(feed: DataFrame) -> DataFrame:

@@ -32,14 +32,21 @@ def read_csv(
     mode: str = "PERMISSIVE",
     keep_source_file: bool = True,
 ) -> DataFrame:
-    """Read headered CSV files whose header lists ``columns`` (in order).
+    """Read ``columns`` of headered CSV files, matched by header name in any order.
+
+    Headers are compared in snake case.  All files of one read must share their header;
+    a missing column, or a file with another header, is an error.
 
     ``mode="DROPMALFORMED"`` discards records with too few or too many
     fields.  ``mode="PERMISSIVE"`` keeps them, with the raw line in
     ``corrupt_record`` so they can be quarantined.  Empty fields become NULL;
     a field of spaces stays a string.
     """
-    fields = [StructField(c, StringType()) for c in columns]
+    header = spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"').csv(uri).columns
+    named = {snake_case(h): h for h in header}
+    if missing := [c for c in columns if c not in named]:
+        raise ValueError(f"columns missing from the header: {missing}")
+    fields = [StructField(h, StringType()) for h in header]
     if mode == "PERMISSIVE":
         fields.append(StructField(CORRUPT_COLUMN, StringType()))
     reader = (
@@ -49,11 +56,14 @@ def read_csv(
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", mode)
-        .option("enforceSchema", True)
+        .option("enforceSchema", False)
     )
     if mode == "PERMISSIVE":
         reader = reader.option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
     df = reader.csv(uri)
+    wanted = [F.col(f"`{named[c]}`").alias(c) for c in columns]
+    if mode == "PERMISSIVE":
+        wanted.append(F.col(CORRUPT_COLUMN))
     if keep_source_file:
-        df = df.select(F.col("_metadata.file_path").alias("source_file"), *df.columns)
-    return df
+        wanted.insert(0, F.col("_metadata.file_path").alias("source_file"))
+    return df.select(*wanted)

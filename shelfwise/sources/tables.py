@@ -87,6 +87,15 @@ def insert_into(df: DataFrame, name: str) -> int:
     return int(obs.get["rows"])
 
 
+def log_load(spark: SparkSession, name: str, rows: int, log: str = "load_log") -> int:
+    """Append one line (table_name, rows, loaded_at) to the load log and return ``rows``."""
+    entry = spark.createDataFrame([(name, rows)], "table_name string, rows long")
+    entry = entry.withColumn("loaded_at", F.current_timestamp())
+    ensure_table(spark, log, entry.schema)
+    append_table(entry, log)
+    return rows
+
+
 def replace_table(df: DataFrame, name: str) -> DataFrame:
     """Replace the rows and schema of ``name`` and return a reader of the new table.
 
@@ -157,6 +166,7 @@ __all__ = [
     "append_table",
     "ensure_table",
     "insert_into",
+    "log_load",
     "path_exists",
     "read_table",
     "read_text",

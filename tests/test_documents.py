@@ -42,6 +42,28 @@ def test_paragraphs_skip_tables_and_keep_empty_ones():
     assert docx_paragraphs(None) is None
 
 
+def test_damaged_and_encrypted_packages_are_unreadable():
+    # Deliberately corrupt packages, made up for the test.
+    whole = io.BytesIO()
+    with zipfile.ZipFile(whole, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("word/document.xml", f'<w:document xmlns:w="{W}"><w:body>{BODY * 20}</w:body></w:document>')
+    damaged = bytearray(whole.getvalue())
+    damaged[60:90] = b"\xff" * 30
+    assert docx_paragraphs(bytes(damaged)) is None
+    encrypted = bytearray(make_docx(BODY))
+    for header, flags in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        at = encrypted.find(header)
+        while at >= 0:
+            encrypted[at + flags] |= 1
+            at = encrypted.find(header, at + 4)
+    assert docx_paragraphs(bytes(encrypted)) is None
+
+
+def test_text_boxes_are_not_paragraph_text():
+    box = "<w:p><w:r><w:t>a</w:t><w:pict><w:txbxContent><w:p><w:r><w:t>box</w:t></w:r></w:p></w:txbxContent></w:pict></w:r></w:p>"
+    assert docx_paragraphs(make_docx(box)) == ["a"]
+
+
 def test_file_names_and_extraction_on_executors(spark):
     folder = "file:/landing/warranty-docs/"
     good = make_docx(BODY)

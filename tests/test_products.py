@@ -4,13 +4,14 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.plans import customer_queries, language, products, vectors, warranties, catalogue, conversation
+from shelfwise.plans import question_report, customer_queries, language, products, vectors, warranties, catalogue, conversation
 from shelfwise.sources.csv import read_csv
 from shelfwise.sources.tables import append_table, ensure_table, replace_table
 from tests.oracle import compare, sql_text
 
 JOBS = {
     "ingest_products": products.ingest_products,
+    "repeated_question_report": question_report.repeated_question_report,
     "quarantine_malformed_products": products.quarantine_malformed_products,
     "product_load_counts": products.product_load_counts,
     "parse_product_prices": products.parse_product_prices,
@@ -78,6 +79,25 @@ def test_csv_reading_quotes_newlines_and_malformed(spark, tmp_path):
     assert permissive[0].source_file.endswith("export.csv")
 
 
+def test_csv_columns_are_matched_by_header_name(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("B Name,A\nb1,a1\n", encoding="utf-8")
+    row = read_csv(spark, str(tmp_path), ["a", "b_name"], keep_source_file=False).first()
+    assert (row.a, row.b_name) == ("a1", "b1")
+    with pytest.raises(ValueError):
+        read_csv(spark, str(tmp_path), ["a", "c"])
+
+
+def test_export_without_a_date_folder_has_no_date(spark):
+    df = spark.createDataFrame([("exports/2026-02-01/p.csv",), ("exports/p.csv",), ("x/2026-13-45/p.csv",)], "source_file string")
+    assert [str(r[0]) for r in df.select(products.export_date("source_file")).collect()] == ["2026-02-01", "None", "None"]
+
+
+def test_loads_are_logged(spark, odd):
+    rows = products.ingest_product_feed(products.read_product_feed(spark, odd), "logged_products")
+    logged = spark.table("load_log").where("table_name = 'logged_products'").collect()
+    assert [r.rows for r in logged][-1] == rows
+
+
 def test_table_sinks_append_and_replace(spark):
     name = f"sink_probe_{uuid.uuid4().hex[:8]}"
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")

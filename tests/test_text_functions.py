@@ -14,9 +14,9 @@ def test_trim_removes_only_spaces(spark):
 
 
 def test_price_parsing(spark):
-    values = ["12", " 12.5 ", "1e2", "-3.25", "N/A", "1,299", "Rs 450", "", None, "12.", ".5", "\t12"]
+    values = ["12", " 12.5 ", "1e2", "-3.25", "N/A", "1,299", "Rs 450", "", None, "12.", ".5", "\t12", "12\n"]
     out = _eval(spark, values, parse_float)
-    assert out == [12.0, 12.5, 100.0, -3.25, None, None, None, None, None, None, None, None]
+    assert out == [12.0, 12.5, 100.0, -3.25, None, None, None, None, None, None, None, None, None]
 
 
 def test_flag_parsing(spark):
