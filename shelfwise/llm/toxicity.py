@@ -53,15 +53,19 @@ def _surprise(hits: np.ndarray, seen: np.ndarray, share: float) -> np.ndarray:
 class WordModel:
     """Logistic regression on the words tied to a category beyond chance, and on earlier categories."""
 
-    def fit(self, row: np.ndarray, word: np.ndarray, truth: np.ndarray, earlier: np.ndarray) -> WordModel:
-        names, code = np.unique(word, return_inverse=True)
+    def fit(self, names: np.ndarray, row: np.ndarray, code: np.ndarray, truth: np.ndarray, earlier: np.ndarray) -> WordModel:
+        """``names`` are sorted word hashes; document ``row`` has word ``names[code]``."""
         seen = np.bincount(code, minlength=len(names))
         hits = np.bincount(code, weights=truth[row], minlength=len(names))
         evidence = _surprise(hits, seen, truth.mean() if len(truth) else 0.0)
         picked = np.sort(np.argsort(-evidence, kind="stable")[:WORDS])
         picked = picked[evidence[picked] > np.log(max(len(names), 1)) + SURENESS]
         self.words = names[picked]
-        x = np.concatenate([self._presence(row, word, len(truth)), earlier], axis=1).astype(np.float32)
+        chosen = np.zeros(len(names), bool)
+        chosen[picked] = True
+        mine = chosen[code]
+        x = self._presence(row[mine], names[code[mine]], len(truth))
+        x = np.concatenate([x, earlier], axis=1).astype(np.float32)
         self.weights, self.bias = self._solve(x, truth.astype(np.float32))
         return self
 
@@ -104,8 +108,10 @@ class ToxicityChain:
 
     def fit(self, row: np.ndarray, word: np.ndarray, truth: np.ndarray) -> ToxicityChain:
         """Fit on documents given as ``word_sets`` and a 0/1 column of ``truth`` for each category."""
-        _, code, seen = np.unique(word, return_inverse=True, return_counts=True)
-        row, word = row[seen[code] >= FEWEST], word[seen[code] >= FEWEST]
+        names, code, seen = np.unique(word, return_inverse=True, return_counts=True)
+        common = seen >= FEWEST
+        row, code = row[common[code]], (np.cumsum(common) - 1)[code[common[code]]]
+        names = names[common]
         fold = np.arange(len(truth)) % FOLDS
         earlier = np.zeros((len(truth), 0))
         for k in range(len(self.categories)):
@@ -114,9 +120,9 @@ class ToxicityChain:
                 inside, number = fold != f, np.cumsum(fold != f) - 1
                 outside, other = fold == f, np.cumsum(fold == f) - 1
                 mine = inside[row]
-                model = WordModel().fit(number[row[mine]], word[mine], truth[inside, k], earlier[inside])
-                unseen[outside] = model.predict(other[row[~mine]], word[~mine], int(outside.sum()), earlier[outside])
-            self.models.append(WordModel().fit(row, word, truth[:, k], earlier))
+                model = WordModel().fit(names, number[row[mine]], code[mine], truth[inside, k], earlier[inside])
+                unseen[outside] = model.predict(other[row[~mine]], names[code[~mine]], int(outside.sum()), earlier[outside])
+            self.models.append(WordModel().fit(names, row, code, truth[:, k], earlier))
             earlier = np.concatenate([earlier, unseen[:, None]], axis=1)
         return self
 
