@@ -90,7 +90,7 @@ class WordModel:
             moved = v - step * (x.T @ error) / rows
             new = np.sign(moved) * np.maximum(np.abs(moved) - step * PENALTY, 0)
             new_bias = ahead - step * float(error.mean() if len(error) else 0)
-            after = (1 + np.sqrt(1 + 4 * t * t)) / 2
+            after = (1 + float(np.sqrt(1 + 4 * t * t))) / 2  # a NumPy scalar would turn the arrays into doubles
             v, ahead = new + (t - 1) / after * (new - w), new_bias + (t - 1) / after * (new_bias - bias)
             w, bias, t = new, new_bias, after
         return w, bias
