@@ -9,11 +9,11 @@ never sent.  Repeated texts within a task are answered from a small cache,
 so a handful of very frequent questions cost one model call each.
 
 The default embedder, :class:`HashingEmbedder`, is a lexical stand-in that
-needs no network: signed feature hashing (Weinberger et al., 2009) of lower-
-cased word tokens and adjacent word pairs into ``dimension`` buckets, then L2
-normalisation.  It is deterministic, so equal texts always give equal vectors,
-and texts sharing words lie close together.  It does not reproduce a neural
-model's semantic neighbours; a real model plugs in through the same interface.
+needs no network: every word has a pseudo-random direction of its own, and a
+text is the weighted sum of its words' directions.  It is deterministic, so
+equal texts always give equal vectors, and texts sharing words lie close
+together.  It does not reproduce a neural model's semantic neighbours; a real
+model plugs in through the same interface.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import hashlib
 import re
 from collections import OrderedDict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,33 +36,32 @@ DEFAULT_BATCH_SIZE = 150
 _TOKEN = re.compile(r"[^\W_]+")
 
 
+@lru_cache(maxsize=100_000)
+def _direction(word: str, size: int) -> np.ndarray:
+    """A direction of +1 and -1 drawn from the word, scaled by how telling its length makes it."""
+    bits = np.frombuffer(hashlib.shake_128(word.encode("utf-8")).digest(size), np.uint8) & 1
+    return (2.0 * bits - 1.0) * max(min(len(word), 9) - 3, 0.05) ** 2
+
+
 class HashingEmbedder:
-    """Signed feature hashing of words and word pairs, L2-normalised."""
+    """Random projection of a text's distinct words, L2-normalised.
 
-    def __init__(self, dimension: int = 1024, name: str | None = None, pair_weight: float = 0.5):
-        self.dimension = int(dimension)
-        self.pair_weight = float(pair_weight)
-        self.name = name or f"shelfwise-hashing-{self.dimension}-v1"
+    Like the vectors of trained models, these vary in far fewer ways than they have values:
+    ``topics`` values are repeated up to ``dimension``.  So they gather in cells that an
+    index can skip.  Short words, which are mostly function words, weigh little.
+    """
 
-    def _slot(self, token: str) -> tuple[int, float]:
-        digest = hashlib.md5(token.encode("utf-8")).digest()
-        index = int.from_bytes(digest[:4], "little") % self.dimension
-        sign = 1.0 if digest[4] & 1 else -1.0
-        return index, sign
+    def __init__(self, dimension: int = 1024, name: str | None = None, topics: int = 32):
+        self.dimension = int(dimension)
+        self.topics = min(int(topics), self.dimension)
+        self.name = name or f"shelfwise-hashing-{self.dimension}-v2"
 
     def _vector(self, text: str) -> np.ndarray:
-        v = np.zeros(self.dimension, dtype=np.float64)
-        words = _TOKEN.findall(text.lower())
-        for w in words:
-            i, s = self._slot(w)
-            v[i] += s
-        for a, b in zip(words, words[1:]):
-            i, s = self._slot(a + " " + b)
-            v[i] += s * self.pair_weight
+        words = sorted(set(_TOKEN.findall(text.lower())))
+        short = sum((_direction(w, self.topics) for w in words), np.zeros(self.topics))
+        v = np.resize(short, self.dimension)
         norm = np.sqrt(np.dot(v, v))
-        if norm > 0:
-            v /= norm
-        return v
+        return v / norm if norm > 0 else v
 
     def embed(self, texts: list[str]) -> np.ndarray:
         out = np.zeros((len(texts), self.dimension), dtype=np.float32)

@@ -5,35 +5,34 @@ query is compared only with items of its probed cells.  Exact search puts
 everything in cell 0; the inverted-file index probes the ``nprobe`` nearest
 centroid cells; competitor search uses the product category as the cell.
 
-Queries are grouped into *query blocks* of at most ``block_rows`` rows by
-their first (nearest) probed cell, so the queries of a block probe similar
-cells.  Each block then receives the items of the cells its queries probe,
-cut into item sub-blocks of at most ``block_rows`` rows, and a cogroup on
-``(query block, item sub-block)`` hands every Python task one bounded pair.
-A query vector travels once per item sub-block of its block (usually once),
-never once per probed cell, and a huge cell (one category or centroid cell
-may hold a third of the catalogue) is split like any other.  Inside a task,
-distances come from one matrix product (NumPy/BLAS); pairs outside a query's
-probed cells are masked; only the local top-k per query leaves the task, so
-no query-item pair is ever materialised as a row.  A final window keeps the
-top k per query across sub-blocks (Spark applies a group limit before its
-shuffle).
+Queries are grouped into *query blocks* by their first (nearest) probed cell,
+so the queries of a block probe similar cells.  Each block then receives the
+items of the cells its queries probe, cut into bounded item sub-blocks, and a
+cogroup on ``(query block, item sub-block)`` hands every Python task one
+bounded pair of Arrow tables.  A query vector travels once per item sub-block
+of its block (usually once), never once per probed cell, and a huge cell (one
+category or centroid cell may hold a third of the catalogue) is split like any
+other.  Only the local top-k per query leaves a task, so no query-item pair is
+ever materialised as a row.  A final window keeps the top k per query across
+sub-blocks (Spark applies a group limit before its shuffle).
 
 Distances are Euclidean, computed in double from the stored floats.  Ranking
-orders by distance rounded to 6 decimals, then by the tie key ascending.  The
-matrix product only preselects candidates (with a margin), and every kept
-candidate's distance is recomputed exactly from the element differences.
-
-Both inputs are written once to the workspace before blocking, so upstream
-embedding or probing UDFs run a single time.  The only broadcast tables are
-the per-cell and per-block counts, and only after their row counts are
-checked; beyond that limit the joins shuffle.
+orders by distance rounded to 6 decimals, then by the tie key ascending.  One
+matrix product preselects candidates (with a margin), and every kept
+candidate's distance is recomputed exactly from the element differences, a
+bounded number of pairs at a time however many items tie.
+
+Queries are written once, as they usually come out of a model call.  Items are
+read in place, several times: callers store items that are costly to compute.
+The count tables (a row per cell or block) are written too, so Spark knows
+their true size when it chooses how to join them.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -42,94 +41,89 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from shelfwise.runtime import ship_package
 from shelfwise.sources.tables import scratch_path, write_snapshot
 
-DEFAULT_BLOCK_ROWS = 4096
-# Largest count table that is broadcast (one small row per cell or block).
-MAX_BROADCAST_ROWS = 200_000
+QUERY_BLOCK = 2048
+ITEM_BLOCK = 16_384
 _MARGIN = 4e-6
-_QUERY_CHUNK = 512
+_QUERY_CHUNK = 128
+_PAIRS_AT_ONCE = 4096
 
 
-def _bounded(df: DataFrame, path: str) -> tuple[DataFrame, bool]:
-    """A count table as a local relation when it has few rows, else a written table.
+def matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """A column of equally long float arrays as a matrix of doubles."""
+    values = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
 
-    At most ``MAX_BROADCAST_ROWS + 1`` rows are fetched to decide.  Returns the
-    table and whether it is small enough to broadcast; beyond the limit it is
-    written and joined with a shuffle.
-    """
-    rows = df.limit(MAX_BROADCAST_ROWS + 1).collect()
-    if len(rows) <= MAX_BROADCAST_ROWS:
-        return df.sparkSession.createDataFrame(rows, df.schema), True
-    return write_snapshot(df, path), False
-
-
-def _join_side(df: DataFrame, small: bool) -> DataFrame:
-    """Broadcast a checked-small count table; otherwise force a shuffle join."""
-    return F.broadcast(df) if small else df.hint("merge")
 
+def near_pairs(Q: np.ndarray, X: np.ndarray, k: int, barred: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """(row of Q, row of X, exact distance) of all pairs that may be among a row's ``k`` nearest.
 
-def _block_topk(
-    q: pd.DataFrame,
-    it: pd.DataFrame,
-    k: int,
-    exclude_self: bool,
-    differ: bool,
-    out_cols: list[str],
-    empty: pd.DataFrame,
-) -> pd.DataFrame:
-    """Local top-k of every query of ``q`` among the items of ``it`` in its probed cells."""
-    if q.empty or it.empty:
-        return empty
-    Q = np.stack(q["_qv"].to_numpy()).astype(np.float64)
-    X = np.stack(it["_iv"].to_numpy()).astype(np.float64)
-    xnorm = np.einsum("ij,ij->i", X, X)
-    item_keys = it["_ik"].to_numpy()
-    item_cells = it["_cell"].to_numpy()
-    tie = it["_tie"].to_numpy()
-    qkeys = q["_qk"].to_numpy()
-    probes = [set(p) for p in q["_probes"].to_numpy()]
-    cells_here = list(pd.unique(item_cells))
-    every_query_probes_all = all(all(c in p for c in cells_here) for p in probes)
-    frames = []
-    for start in range(0, len(Q), _QUERY_CHUNK):
-        stop = min(start + _QUERY_CHUNK, len(Q))
-        Qc = Q[start:stop]
-        qn = np.einsum("ij,ij->i", Qc, Qc)
-        d2 = qn[:, None] + xnorm[None, :] - 2.0 * (Qc @ X.T)
-        np.maximum(d2, 0.0, out=d2)
-        dist = np.sqrt(d2)
-        if not every_query_probes_all:
-            chunk_probes = probes[start:stop]
-            for cell in cells_here:
-                probing = np.fromiter((cell in p for p in chunk_probes), dtype=bool, count=len(chunk_probes))
-                if not probing.all():
-                    dist[np.ix_(~probing, item_cells == cell)] = np.inf
+    ``barred`` marks pairs that do not count.
+    """
+    d2 = np.einsum("ij,ij->i", Q, Q)[:, None] + np.einsum("ij,ij->i", X, X)[None, :] - 2.0 * (Q @ X.T)
+    dist = np.sqrt(np.maximum(d2, 0.0, out=d2), out=d2)
+    if barred is not None:
+        dist[barred] = np.inf
+    kth = np.partition(dist, min(k, len(X)) - 1, axis=1)[:, min(k, len(X)) - 1]
+    rows, cols = np.nonzero((dist <= kth[:, None] + _MARGIN) & np.isfinite(dist))
+    exact = np.empty(len(rows))
+    for start in range(0, len(rows), _PAIRS_AT_ONCE):
+        some = slice(start, start + _PAIRS_AT_ONCE)
+        apart = Q[rows[some]] - X[cols[some]]
+        exact[some] = np.sqrt(np.einsum("ij,ij->i", apart, apart))
+    return rows, cols, exact
+
+
+def first_of_each(rows: np.ndarray, k: int) -> np.ndarray:
+    """Which entries are among the first ``k`` of their run of equal ``rows``."""
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    return np.arange(len(rows)) - np.repeat(starts, np.diff(starts, append=len(rows))) < k
+
+
+def _numbered(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Two columns as numbers that are equal where the values are."""
+    codes = pa.concat_arrays([left, right]).dictionary_encode(null_encoding="encode").indices.to_numpy()
+    return codes[: len(left)], codes[len(left) :]
+
+
+def _block_topk(k: int, exclude_self: bool, differ: bool, below: bool, schema: pa.Schema):
+    """Local top-k of every query of one block among the items of its probed cells."""
+
+    def run(queries: pa.Table, items: pa.Table) -> pa.Table:
+        if not len(queries) or not len(items):
+            return schema.empty_table()
+        queries, items = queries.combine_chunks(), items.combine_chunks()
+        column = lambda table, name: table[name].combine_chunks()
+        Q, X = matrix(queries["_qv"]), matrix(items["_iv"])
+        tie = pc.rank(items["_tie"], sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy()
+        probes = column(queries, "_probes")
+        cell, probed = _numbered(column(items, "_cell"), probes.flatten())
+        open_cells = np.zeros((len(Q), max(cell.max(), probed.max()) + 1), bool)
+        open_cells[np.repeat(np.arange(len(Q)), pc.list_value_length(probes).to_numpy()), probed] = True
+        unequal = []
         if exclude_self:
-            dist[qkeys[start:stop][:, None] == item_keys[None, :]] = np.inf
+            unequal.append(_numbered(column(queries, "_qk"), column(items, "_ik")))
         if differ:
-            same = q["_qd"].to_numpy()[start:stop][:, None] == it["_id"].to_numpy()[None, :]
-            dist[same] = np.inf
-        kk = min(k, dist.shape[1])
-        kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1]
-        thr = kth + _MARGIN
-        rows, cols = np.nonzero((dist <= thr[:, None]) & np.isfinite(dist))
-        if len(rows) == 0:
-            continue
-        diff = Qc[rows] - X[cols]
-        exact = np.sqrt(np.einsum("ij,ij->i", diff, diff))
-        cand = pd.DataFrame(
-            {"_row": rows + start, "_col": cols, "distance": exact, "_r": np.round(exact, 6), "_t": tie[cols]}
-        )
-        cand = cand.sort_values(["_row", "_r", "_t"], kind="mergesort")
-        frames.append(cand.groupby("_row", sort=False).head(k))
-    if not frames:
-        return empty
-    best = pd.concat(frames, ignore_index=True)
-    out = pd.DataFrame({"_qk": qkeys[best["_row"].to_numpy()], "distance": best["distance"].to_numpy()})
-    picked = it.iloc[best["_col"].to_numpy()].reset_index(drop=True)
-    for c in out_cols:
-        if c not in ("_qk", "distance"):
-            out[c] = picked[c].to_numpy()
-    return out[out_cols]
+            unequal.append(_numbered(column(queries, "_qd"), column(items, "_id")))
+        if below:
+            limits, sizes = (table[c].to_numpy() for table, c in ((queries, "_limit"), (items, "_below")))
+        found = []
+        for start in range(0, len(Q), _QUERY_CHUNK):
+            some = slice(start, start + _QUERY_CHUNK)
+            barred = ~open_cells[some][:, cell]
+            for mine, theirs in unequal:
+                barred |= mine[some, None] == theirs[None, :]
+            if below:
+                barred |= ~(sizes[None, :] < limits[some, None])
+            row, item, distance = near_pairs(Q[some], X, k, barred)
+            order = np.lexsort((tie[item], np.round(distance, 6), row))
+            order = order[first_of_each(row[order], k)]
+            found.append((row[order] + start, item[order], distance[order]))
+        row, item, distance = (np.concatenate(part) for part in zip(*found))
+        best = items.take(pa.array(item))
+        known = {"_qk": queries["_qk"].take(pa.array(row)), "distance": pa.array(distance)}
+        return pa.table([known[f.name] if f.name in known else best[f.name] for f in schema], names=schema.names)
+
+    return run
 
 
 def nearest_neighbours(
@@ -147,8 +141,10 @@ def nearest_neighbours(
     item_cell: str | None = None,
     exclude_self: bool = False,
     differ: tuple[str, str] | None = None,
+    below: tuple[str, str] | None = None,
     tie_key: str | None = None,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    query_block: int = QUERY_BLOCK,
+    item_block: int = ITEM_BLOCK,
 ) -> DataFrame:
     """Top ``k`` items per query: ``(query_key, rank, item_key, distance, *item_columns)``.
 
@@ -157,6 +153,7 @@ def nearest_neighbours(
       probed cell are compared.  Without them there is a single cell.
     * ``exclude_self``: never pair a query with an item of the same key.
     * ``differ=(q_col, i_col)``: only pairs whose values differ (NULL-free).
+    * ``below=(q_col, i_col)``: only items whose number is below the query's (NULL-free).
     * ``tie_key``: item column ordering equal rounded distances (default the key).
 
     Rows with a NULL vector are left out on both sides.  Vector lengths must
@@ -181,6 +178,7 @@ def nearest_neighbours(
         F.col(query_vector).alias("_qv"),
         probes.alias("_probes"),
         *([F.col(differ[0]).alias("_qd")] if differ else []),
+        *([F.col(below[0]).cast("double").alias("_limit")] if below else []),
     )
     extra = [c for c in item_columns if c != tie_key]
     it = items.select(
@@ -189,41 +187,35 @@ def nearest_neighbours(
         (F.col(item_cell) if item_cell else F.lit(0).cast(cell_type)).alias("_cell"),
         F.col(tie_key).alias("_tie"),
         *([F.col(differ[1]).alias("_id")] if differ else []),
+        *([F.col(below[1]).cast("double").alias("_below")] if below else []),
         *[F.col(c).alias(f"_p_{c}") for c in extra],
     )
 
-    # Vectors and probes often come straight from UDFs; filtering them only
-    # after the snapshot keeps the optimizer from evaluating the UDFs early.
+    # Filtering only after the snapshot keeps the optimizer from evaluating model calls early.
     path = scratch_path(spark, "knn")
     q = write_snapshot(q, f"{path}/queries").where(F.col("_qv").isNotNull() & (F.size("_probes") > 0))
     q = q.withColumn("_primary", F.col("_probes")[0])
-    it = write_snapshot(it, f"{path}/items").where(F.col("_iv").isNotNull())
-
-    # Query blocks: (primary cell, block number) with at most block_rows queries.
-    q_counts, small = _bounded(
-        q.groupBy("_primary").agg(
-            F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / block_rows)).cast("int").alias("_nq")
-        ),
-        f"{path}/query_blocks",
-    )
-    q = q.join(_join_side(q_counts, small), "_primary")
+    it = it.where(F.col("_iv").isNotNull())
+
+    def blocks(rows, size: int):
+        return F.greatest(F.lit(1), F.ceil(rows / size)).cast("int")
+
+    query_blocks = q.groupBy("_primary").agg(blocks(F.count(F.lit(1)), query_block).alias("_nq"))
+    q = q.join(write_snapshot(query_blocks, f"{path}/query_blocks"), "_primary")
     q = q.withColumn("_qb", F.pmod(F.xxhash64("_qk"), F.col("_nq")).cast("int")).drop("_nq")
 
-    # Cells each block needs, and item sub-blocks per block so that every
-    # sub-block holds at most block_rows items.
-    cell_sizes, small = _bounded(it.groupBy("_cell").agg(F.count(F.lit(1)).alias("_size")), f"{path}/cells")
-    needed = q.select("_primary", "_qb", F.explode("_probes").alias("_cell")).distinct()
-    needed = needed.join(_join_side(cell_sizes, small), "_cell")
-    per_block = needed.groupBy("_primary", "_qb").agg(
-        F.greatest(F.lit(1), F.ceil(F.sum("_size") / block_rows)).cast("int").alias("_ni")
+    # The cells each query block needs, and into how many sub-blocks their items are cut.
+    sizes = it.groupBy("_cell").agg(F.count(F.lit(1)).alias("_size"))
+    needed = q.select("_primary", "_qb", F.explode("_probes").alias("_cell")).distinct().join(sizes, "_cell")
+    needed = needed.groupBy("_primary", "_qb").agg(
+        blocks(F.sum("_size"), item_block).alias("_ni"), F.collect_list("_cell").alias("_cells")
     )
-    needed, small = _bounded(needed.join(per_block, ["_primary", "_qb"]).drop("_size"), f"{path}/needed")
-    per_block = needed.select("_primary", "_qb", "_ni").distinct()
+    needed = write_snapshot(needed, f"{path}/needed")
 
-    qb = q.join(_join_side(per_block, small), ["_primary", "_qb"]).select(
+    qb = q.join(needed.drop("_cells"), ["_primary", "_qb"]).select(
         "*", F.explode(F.sequence(F.lit(0), F.col("_ni") - 1)).alias("_ib")
     ).drop("_ni")
-    ib = it.join(_join_side(needed, small), "_cell").select(
+    ib = it.join(needed.withColumn("_cell", F.explode("_cells")).drop("_cells"), "_cell").select(
         "*", F.pmod(F.xxhash64("_ik", "_tie"), F.col("_ni")).cast("int").alias("_ib")
     ).drop("_ni")
 
@@ -235,15 +227,9 @@ def nearest_neighbours(
         *[StructField(f"_p_{c}", i_types[c]) for c in extra],
     ]
     out_schema = StructType(out_fields)
-    out_cols = [f.name for f in out_fields]
-    has_differ = differ is not None
-    empty = to_arrow_schema(out_schema).empty_table().to_pandas()
-
-    def run(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
-        return _block_topk(qpdf, ipdf, k, exclude_self, has_differ, out_cols, empty)
-
+    run = _block_topk(k, exclude_self, differ is not None, below is not None, to_arrow_schema(out_schema))
     keys = ["_primary", "_qb", "_ib"]
-    local = qb.groupBy(*keys).cogroup(ib.groupBy(*keys)).applyInPandas(run, schema=out_schema)
+    local = qb.groupBy(*keys).cogroup(ib.groupBy(*keys)).applyInArrow(run, schema=out_schema)
 
     order = Window.partitionBy("_qk").orderBy(F.round("distance", 6), F.col("_tie"))
     ranked = local.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -25,7 +25,7 @@ from shelfwise.operators.embedding import DEFAULT_BATCH_SIZE, DEFAULT_EMBEDDER,
 from shelfwise.operators.ivf import build_index, index_metadata, search_index
 from shelfwise.operators.knn import nearest_neighbours
 from shelfwise.plans.products import current_products, read_product_feed
-from shelfwise.plans.vectors import default_cells, default_nprobe
+from shelfwise.plans.vectors import default_cells
 from shelfwise.plans.warranties import read_warranty_files, warranty_rows
 from shelfwise.sources.tables import (
     path_exists,
@@ -47,10 +47,9 @@ EMBEDDED_COLUMNS = ["Uniq_Id", "Product_Title", "Product_Description", "Combo_Of
 VECTOR = "product_description_embedding"
 FINAL_COLUMNS = [*EMBEDDED_COLUMNS, VECTOR, "warranty_info"]
 
-# Vectors of the lexical stand-in embedder spread almost evenly over the
-# sphere (no cluster structure), so the question index probes cells holding at
-# least this many candidates; with a semantic model far fewer suffice.
-LEXICAL_MIN_CANDIDATES = 768
+# Index cells that a question search probes, whatever the size of the catalogue.  Questions
+# are worded unlike descriptions, so they need more cells than products among themselves.
+PROBES = 12
 
 SAMPLE_QUESTIONS = [
     "organic skin care products",
@@ -117,7 +116,9 @@ def input_signature(spark: SparkSession, data_dir: str, tables: list[str], extra
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
-def stored_product_final(spark: SparkSession, data_dir: str, embedder=DEFAULT_EMBEDDER) -> DataFrame:
+def stored_product_final(
+    spark: SparkSession, data_dir: str, embedder=DEFAULT_EMBEDDER, part: str = "final"
+) -> DataFrame:
     """product_final for these inputs and this embedder, built once per workspace.
 
     The embedded table is written before the warranty join, so embeddings
@@ -132,8 +133,9 @@ def stored_product_final(spark: SparkSession, data_dir: str, embedder=DEFAULT_EM
         embedded = spark.read.parquet(embedded_path)
         final = attach_warranties(embedded, warranty_rows(read_warranty_files(spark, data_dir)))
         final.write.mode("overwrite").parquet(f"{base}/final")
+        search_items(spark.read.parquet(f"{base}/final")).write.mode("overwrite").parquet(f"{base}/items")
         write_text(spark, f"{base}/_DONE", json.dumps({"model": embedder.name}))
-    return spark.read.parquet(f"{base}/final")
+    return spark.read.parquet(f"{base}/{part}")
 
 
 def search_items(product_final: DataFrame) -> DataFrame:
@@ -141,9 +143,9 @@ def search_items(product_final: DataFrame) -> DataFrame:
     return product_final.where(F.col(VECTOR).isNotNull()).distinct()
 
 
-# Per-text results join back to questions on (text, salt), so a text asked
-# thousands of times spreads over this many tasks instead of one.
-SALT = 32
+def stored_items(spark: SparkSession, data_dir: str, embedder=DEFAULT_EMBEDDER) -> DataFrame:
+    """The search items of these inputs, stored beside product_final and read in place."""
+    return stored_product_final(spark, data_dir, embedder, "items")
 
 
 def distinct_texts(questions: DataFrame, embedder=DEFAULT_EMBEDDER) -> DataFrame:
@@ -158,26 +160,34 @@ def distinct_texts(questions: DataFrame, embedder=DEFAULT_EMBEDDER) -> DataFrame
     return texts.select("input", embed("input", embedder).alias("embedding"))
 
 
-def to_questions(questions: DataFrame, per_text: DataFrame) -> DataFrame:
-    """Give every question the rows computed for its text (small rows, salted join)."""
-    salt = F.pmod(F.xxhash64("question_id"), F.lit(SALT)).cast("int")
-    q = questions.select("question_id", "input").withColumn("_salt", salt)
-    r = per_text.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT - 1))))
-    return q.join(r, ["input", "_salt"]).drop("_salt")
+def to_questions(questions: DataFrame, hits: DataFrame) -> DataFrame:
+    """Every question with the ``hits`` of its text: an array ordered by rank, maybe empty.
+
+    ``hits`` holds rows (input, rank, ...).  They become one row per text first, so that
+    each question is joined once; adaptive execution splits the questions of a hot text.
+    """
+    columns = [c for c in hits.columns if c != "input"]
+    per_text = hits.groupBy("input").agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("hits"))
+    joined = questions.select("question_id", "input").join(per_text, "input", "left")
+    return joined.withColumn("hits", F.coalesce("hits", F.array().cast(per_text.schema["hits"].dataType)))
+
+
+def hit_rows(found: DataFrame) -> DataFrame:
+    """One row per question and hit."""
+    return found.select("question_id", F.inline("hits"))
 
 
 def embedded_questions(questions: DataFrame, embedder=DEFAULT_EMBEDDER) -> DataFrame:
     """Every question with the embedding of its text (each distinct text embedded once).
 
-    The vectors are not salted; adaptive execution splits a hot text's
-    partition of the question side when it is skewed.
+    Adaptive execution splits a hot text's partition of the question side.
     """
     vectors = distinct_texts(questions, embedder)
     return questions.select("question_id", "input").join(vectors, "input").select("question_id", "input", "embedding")
 
 
 def knn_by_text(questions: DataFrame, items: DataFrame, k: int, columns: list[str] | None = None) -> DataFrame:
-    """Top ``k`` items for every question, searched once per distinct text."""
+    """Every question with its top ``k`` items as ``hits``, searched once per distinct text."""
     hits = nearest_neighbours(
         distinct_texts(questions), items, k,
         query_key="input", query_vector="embedding",
@@ -189,7 +199,7 @@ def knn_by_text(questions: DataFrame, items: DataFrame, k: int, columns: list[st
 
 def product_index(spark: SparkSession, data_dir: str, embedder=DEFAULT_EMBEDDER, cells: int | None = None) -> str:
     """Inverted-file index over the search items, built once per input version; returns its path."""
-    items = search_items(stored_product_final(spark, data_dir, embedder))
+    items = stored_items(spark, data_dir, embedder)
     sig = input_signature(spark, data_dir, ["product_feed", "warranty_files"], f"{embedder.name}|{cells}")
     path = f"{workspace(spark)}/product_index/{sig}"
     if not path_exists(spark, f"{path}/metadata.json"):
@@ -230,20 +240,10 @@ def knn_products(questions: DataFrame, items: DataFrame, k: int, columns: list[s
     )
 
 
-def passages(questions: DataFrame, hits: DataFrame) -> DataFrame:
+def passages(found: DataFrame) -> DataFrame:
     """Hits as an ordered list of ``{page_content}`` per question; no hits gives ``[]``."""
-    grouped = hits.groupBy("question_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "Product_Title"))).alias("_h")
-    )
-    shaped = grouped.select(
-        "question_id",
-        F.transform("_h", lambda h: F.struct(h["Product_Title"].alias("page_content"))).alias("passages"),
-    )
-    empty = F.array().cast("array<struct<page_content:string>>")
-    # Both sides grow with the question log; never broadcast the hit lists.
-    return questions.select("question_id", "input").join(shaped.hint("merge"), "question_id", "left").select(
-        "question_id", "input", F.coalesce("passages", empty).alias("passages")
-    )
+    pages = F.transform("hits", lambda h: F.struct(h["Product_Title"].alias("page_content")))
+    return found.select("question_id", "input", pages.alias("passages"))
 
 
 def spf_value(title, description):
@@ -285,19 +285,18 @@ def build_product_final(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = product_index(spark, data_dir)
-    check_model(spark, path, DEFAULT_EMBEDDER)
+    """Embed every question with the model that product_final is embedded with."""
     return embedded_questions(questions_to_answer(read_questions(spark, data_dir)))
 
 
 def question_product_knn(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    items = search_items(stored_product_final(spark, data_dir))
+    items = stored_items(spark, data_dir)
     questions = questions_to_answer(read_questions(spark, data_dir))
-    return knn_by_text(questions, items, k).select("question_id", "rank", "Uniq_Id", "distance")
+    return hit_rows(knn_by_text(questions, items, k)).select("question_id", "rank", "Uniq_Id", "distance")
 
 
 def sample_question_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    items = search_items(stored_product_final(spark, data_dir))
+    items = stored_items(spark, data_dir)
     questions = fixed_questions(spark, SAMPLE_QUESTIONS).select(
         F.col("question_no").alias("question_id"), "input", embed("input").alias("embedding")
     )
@@ -309,7 +308,7 @@ def sample_question_search(spark: SparkSession, data_dir: str, k: int = 5) -> Da
 
 def spf_filtered_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Rank only items whose SPF exceeds 50; the filter runs before ranking."""
-    items = search_items(stored_product_final(spark, data_dir)).withColumn(
+    items = stored_items(spark, data_dir).withColumn(
         "spf", spf_value("Product_Title", "Product_Description")
     ).where(F.col("spf") > 50)
     question = fixed_questions(spark, [SPF_QUESTION]).select(
@@ -320,25 +319,22 @@ def spf_filtered_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 
 def retrieve_product_passages(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
-    items = search_items(stored_product_final(spark, data_dir))
+    items = stored_items(spark, data_dir)
     questions = questions_to_answer(read_questions(spark, data_dir))
-    hits = knn_by_text(questions, items, k, ["Product_Title"])
-    return passages(questions, hits)
+    return passages(knn_by_text(questions, items, k, ["Product_Title"]))
 
 
 def indexed_question_search(
-    spark: SparkSession, data_dir: str, k: int = 5, nprobe: int | None = None, cells: int | None = None
+    spark: SparkSession, data_dir: str, k: int = 5, nprobe: int = PROBES, cells: int | None = None
 ) -> DataFrame:
     path = product_index(spark, data_dir, cells=cells)
     check_model(spark, path, DEFAULT_EMBEDDER)
-    meta = index_metadata(spark, path)
-    probes = nprobe or default_nprobe(int(meta["cells"]), int(meta["rows"]), LEXICAL_MIN_CANDIDATES)
     questions = questions_to_answer(read_questions(spark, data_dir))
     hits = search_index(
         spark, path, distinct_texts(questions), k,
-        query_key="input", query_vector="embedding", nprobe=probes,
+        query_key="input", query_vector="embedding", nprobe=nprobe,
         item_columns=["Uniq_Id"], tie_key="Uniq_Id",
     )
     per_text = hits.select("input", "rank", "Uniq_Id", "distance")
-    return to_questions(questions, per_text).select("question_id", "rank", "Uniq_Id", "distance")
+    return hit_rows(to_questions(questions, per_text)).select("question_id", "rank", "Uniq_Id", "distance")
 

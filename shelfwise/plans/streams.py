@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.ivf import fit_centroids
-from shelfwise.plans.retrieval import search_items, stored_product_final
+from shelfwise.plans.retrieval import stored_items
 from shelfwise.plans.vectors import default_cells, latest_vectors, read_product_vectors
 from shelfwise.sources.tables import scratch_path
 from shelfwise.streaming.jobs import answer_stream, land_questions, sync_index, upsert_catalogue
@@ -38,6 +38,6 @@ def sync_vector_index(spark: SparkSession, data_dir: str, cells: int | None = No
 
 
 def answer_questions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    items = search_items(stored_product_final(spark, data_dir))
+    items = stored_items(spark, data_dir)
     run = scratch_path(spark, "streams/answers")
     return answer_stream(spark, data_dir, QUESTION_FILES, items, f"{run}/answers", f"{run}/checkpoint")

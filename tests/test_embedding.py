@@ -1,5 +1,4 @@
 import numpy as np
-from pyspark.sql import functions as F
 
 from shelfwise.operators.embedding import HashingEmbedder, embed, embed_texts
 
@@ -33,7 +32,6 @@ def test_equal_texts_equal_vectors_and_unit_length(spark):
     assert rows[2].e is None and rows[3].e is None
     assert len(rows[0].e) == 1024
     assert abs(float(np.linalg.norm(rows[0].e)) - 1.0) < 1e-5
-    assert F is not None
 
 
 def test_similar_texts_are_closer():

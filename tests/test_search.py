@@ -1,18 +1,18 @@
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators.ivf import (
     InvalidVectors,
     build_index,
+    index_metadata,
     nearest_cell,
     refine_to_fixed_point,
     search_index,
     validate_index_input,
 )
 from shelfwise.operators.knn import nearest_neighbours
-from shelfwise.plans import vectors
+from shelfwise.plans import retrieval, vectors
 from shelfwise.sources.tables import scratch_path
 
 
@@ -45,12 +45,12 @@ def vectors_small():
     return queries, items
 
 
-@pytest.mark.parametrize("block_rows", [4096, 7])
-def test_blocked_knn_equals_brute_force(spark, vectors_small, block_rows):
+@pytest.mark.parametrize("block", [4096, 7])
+def test_blocked_knn_equals_brute_force(spark, vectors_small, block):
     queries, items = vectors_small
     got = nearest_neighbours(
         _frame(spark, queries, "q"), _frame(spark, items, "i"), 5,
-        query_key="q", query_vector="v", item_key="i", item_vector="v", block_rows=block_rows,
+        query_key="q", query_vector="v", item_key="i", item_vector="v", query_block=block, item_block=block + 2,
     ).orderBy("q", "rank").collect()
     want = brute_force(queries, items, 5)
     assert [(r.q, r.rank, r.i) for r in got] == [(q, r, i) for q, r, i, _ in sorted(want)]
@@ -113,13 +113,33 @@ def test_full_probe_equals_exact_search(spark, sf001):
 
 def test_default_index_settings_reach_recall_target(spark, sf001):
     latest = vectors.latest_vectors(vectors.read_product_vectors(spark, sf001))
-    rows = latest.count()
-    cells = vectors.default_cells(rows)
     path = scratch_path(spark, "test-default-index")
-    vectors.index_product_vectors(latest, path, cells)
-    nprobe = vectors.default_nprobe(cells, rows)
-    recall = vectors.recall_by_nprobe(spark, path, latest, [nprobe]).first().recall
-    assert recall >= 0.9
+    cells = vectors.index_product_vectors(latest, path).select("cell").distinct().count()
+    recall = vectors.recall_by_nprobe(spark, path, latest, [vectors.PROBES]).first().recall
+    assert vectors.PROBES < cells and recall >= 0.9
+
+
+def test_indexed_question_search_skips_cells_and_keeps_recall(spark, sf001):
+    path = retrieval.product_index(spark, sf001)
+    cells = index_metadata(spark, path)["cells"]
+    key = ["question_id", "rank", "Uniq_Id"]
+    exact = retrieval.question_product_knn(spark, sf001).select(*key).toPandas()
+    found = retrieval.indexed_question_search(spark, sf001).select(*key).toPandas()
+    both = exact.merge(found, on=["question_id", "Uniq_Id"]).drop_duplicates(["question_id", "rank_x"])
+    assert retrieval.PROBES < cells
+    assert len(both) / len(exact) >= 0.9
+    full = retrieval.indexed_question_search(spark, sf001, nprobe=cells).select(*key).toPandas()
+    assert full.sort_values(key).values.tolist() == exact.sort_values(key).values.tolist()
+
+
+def test_thousands_of_tied_items_are_ranked_by_key(spark):
+    items = spark.range(6000).select(
+        F.format_string("i%05d", F.lit(5999) - F.col("id")).alias("i"), F.array(F.lit(1.0), F.lit(0.0)).cast("array<float>").alias("v")
+    )
+    queries = _frame(spark, [(f"q{j}", [0.0, 0.0]) for j in range(300)], "q")
+    got = nearest_neighbours(queries, items, 2, query_key="q", query_vector="v", item_key="i", item_vector="v").collect()
+    assert len(got) == 600
+    assert {(r.rank, r.i, r.distance) for r in got} == {(1, "i00000", 1.0), (2, "i00001", 1.0)}
 
 
 def test_kmeans_result_is_a_fixed_point(spark, sf001):
@@ -147,7 +167,6 @@ def test_refine_keeps_converged_centres(spark, vectors_small):
     for j in range(3):
         if np.any(assign == j):
             assert np.allclose(X[assign == j].mean(axis=0), C[j])
-    assert pd is not None
 
 
 def test_search_index_on_stored_layout(spark, vectors_small):
