@@ -228,8 +228,12 @@ def nearest_neighbours(
     ]
     out_schema = StructType(out_fields)
     run = _block_topk(k, exclude_self, differ is not None, below is not None, to_arrow_schema(out_schema))
+    # Vectors shrink well when shuffled, so adaptive execution would take the blocks for small
+    # and hand many to one task; an explicit partition count keeps them apart.
     keys = ["_primary", "_qb", "_ib"]
-    local = qb.groupBy(*keys).cogroup(ib.groupBy(*keys)).applyInArrow(run, schema=out_schema)
+    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    left, right = (side.repartition(width, *keys).groupBy(*keys) for side in (qb, ib))
+    local = left.cogroup(right).applyInArrow(run, schema=out_schema)
 
     order = Window.partitionBy("_qk").orderBy(F.round("distance", 6), F.col("_tie"))
     ranked = local.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
