@@ -3,8 +3,9 @@
 Documents are sets of word shingles.  Equal sets are joined by a digest first.  The
 others get a MinHash signature; sets that agree in a band of it share a bucket.  A pair
 from a bucket is compared batch by batch along the signature and given up as soon as the
-posterior probability that its similarity reaches the threshold falls below
-``MISS``; survivors are compared on their full sets.
+posterior probability that its similarity reaches the threshold is too low; all batches
+together lose a link with a probability of at most ``MISS``.  Survivors are compared on
+their full sets.
 
 Buckets are never expanded into all pairs.  Every member is first compared with one
 pivot, and links merge sets into components.  Buckets that still hold several components
@@ -31,7 +32,7 @@ from shelfwise.sources.tables import scratch_path, write_snapshot
 
 BANDS, ROWS = 42, 6
 BATCH = 21
-MISS = 1e-3
+MISS = 1e-4
 BLOCK = 1000
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -60,15 +61,17 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 def fewest_matches(similarity: float, miss: float) -> np.ndarray:
     """After each batch of compared values, the fewest matches with which a pair is kept.
 
-    With a uniform prior, m matches among n values leave a Beta(m + 1, n - m + 1)
-    posterior; a pair is given up when P(similarity >= threshold) < ``miss``.
+    With a prior density proportional to 1 / (1 - similarity), m matches among n values leave a
+    Beta(m + 1, n - m) posterior.  Its P(similarity >= threshold) is also the probability that
+    a pair right at the threshold has no more than m matches.  A pair is given up when that is
+    below the batch's equal part of ``miss``, so all batches together lose at most ``miss``.
     """
-    kept = []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
+    kept, sizes = [], range(BATCH, BANDS * ROWS + 1, BATCH)
+    for n in sizes:
         tail, m = 0.0, 0
         while True:
-            tail += comb(n + 1, m) * similarity**m * (1 - similarity) ** (n + 1 - m)
-            if tail >= miss:
+            tail += comb(n, m) * similarity**m * (1 - similarity) ** (n - m)
+            if tail >= miss / len(sizes):
                 break
             m += 1
         kept.append(m)

@@ -1,13 +1,15 @@
 """Near-duplicates, benchmark leaks and toxicity on small made-up texts."""
 
 import random
+from math import comb
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import components
 from shelfwise.llm.decontamination import with_leaks
-from shelfwise.llm.near_duplicates import near_duplicates
+from shelfwise.llm.near_duplicates import BATCH, MISS, fewest_matches, near_duplicates
 from shelfwise.llm.toxicity import fit_toxicity, toxicity
 
 RANDOM = random.Random(11)
@@ -52,6 +54,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.7, 0.8, 0.9, 0.95])
+def test_all_checks_together_keep_links_at_the_threshold(similarity):
+    step = np.array([comb(BATCH, m) * similarity**m * (1 - similarity) ** (BATCH - m) for m in range(BATCH + 1)])
+    matches = np.ones(1)  # probability of each number of matches among pairs still compared
+    for fewest in fewest_matches(similarity, MISS):
+        matches = np.convolve(matches, step)
+        matches[:fewest] = 0
+    assert 1 - matches.sum() <= MISS <= 1e-4
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, 90), (90, 95), (95, 90)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
