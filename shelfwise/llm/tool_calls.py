@@ -14,30 +14,36 @@ from shelfwise.sources.tables import scratch_path, write_snapshot
 
 KEYS = ["conv_id", "call_id"]
 OBJECT = "map<string,variant>"
+LONGEST = 2**61  # only lengths around a circle get there
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """conv_id, call_id and level of every call (conv_id, call_id, depends_on) that needs another.
+    """conv_id, call_id and level of every call (conv_id, call_id, depends_on).
 
-    The level is the length of the longest chain of calls before it; calls that are not
-    returned have level 0.  Every round drops the calls whose needs are all met, so
-    there are as many rounds as levels.  Calls on or behind a circle get level null.
-    Needs that name no call of the conversation, or the call itself, do not count.
+    The level is the length of the longest chain of calls before it.  Calls on or behind a
+    circle get level null.  Needs that name no call of the conversation, or the call itself,
+    do not count.
+
+    In every round a need for a call that has a single need itself is replaced by that one,
+    and the lengths are added.  So chains halve each round, and there are never more
+    rounds than levels.  A null need stands for the start of a chain.
     """
     spark = calls.sparkSession
-    needs = calls.select(*KEYS, F.explode(F.array_distinct("depends_on")).alias("need")).where("need <> call_id")
-    open_calls, rounds, before = calls.select(*KEYS), [], -1
-    while True:
-        still = open_calls.select(F.col("conv_id").alias("_conv"), F.col("call_id").alias("_call")).distinct()
-        needs = needs.join(still, (F.col("conv_id") == F.col("_conv")) & (F.col("need") == F.col("_call")), "left_semi")
-        needs = write_snapshot(needs, scratch_path(spark, "call-needs"))
-        left = needs.count()
-        rounds.append(needs.select(*KEYS).distinct().withColumn("circle", F.lit(left == before)))
-        if left in (0, before):
-            break
-        open_calls, before = needs, left
-    seen = reduce(DataFrame.union, rounds)
-    return seen.groupBy(*KEYS).agg(F.when(~F.max("circle"), F.count("*")).alias("level"))
+    known = calls.select(*KEYS).distinct()
+    needs = calls.select(*KEYS, F.explode("depends_on").alias("need")).where("need <> call_id").distinct()
+    needs = needs.join(known.withColumnRenamed("call_id", "need"), ["conv_id", "need"], "left_semi")
+    needs = known.join(needs, KEYS, "left").withColumn("length", F.col("need").isNotNull().cast("long"))
+    needs, before = write_snapshot(needs, scratch_path(spark, "call-needs")), None
+    while (left := needs.where("need is not null").count()) not in (0, before):
+        single = needs.groupBy(F.col("conv_id").alias("_conv"), F.col("call_id").alias("_call")).agg(
+            F.count("*").alias("_n"), F.max("need").alias("_next"), F.max("length").alias("_more")
+        )
+        jumps = needs.join(single.where("_n = 1"), (F.col("conv_id") == F.col("_conv")) & (F.col("need") == F.col("_call")), "left")
+        length = F.least(F.col("length") + F.coalesce("_more", F.lit(0)), F.lit(LONGEST))
+        jumps = jumps.select(*KEYS, F.when(F.col("_call").isNull(), F.col("need")).otherwise(F.col("_next")).alias("need"), length.alias("length"))
+        jumps = jumps.groupBy(*KEYS, "need").agg(F.max("length").alias("length"))
+        needs, before = write_snapshot(jumps, scratch_path(spark, "call-needs")), left
+    return needs.groupBy(*KEYS).agg(F.when(F.count("need") == 0, F.max("length")).alias("level"))
 
 
 def _kind(value: Column) -> Column:
@@ -94,12 +100,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     rules = rules.where("tool is not null and parameter is not null").groupBy("tool")
     rules = rules.agg(F.map_from_entries(F.collect_list(F.struct("parameter", "rule"))).alias("schema"))
 
-    checked = one.join(call_levels(one).withColumn("later", F.lit(True)), KEYS, "left").join(rules, "tool", "left")
+    checked = one.join(call_levels(one), KEYS).join(rules, "tool", "left")
     parsed = F.try_parse_json("arguments")
     given = F.try_variant_get(parsed, "$", OBJECT)
     checked = checked.select(
-        *KEYS, "n_calls", "tool",
-        F.when(F.col("later"), F.col("level")).otherwise(0).alias("level"),
+        *KEYS, "n_calls", "tool", "level",
         F.when(given.isNotNull(), F.to_json(parsed)).alias("arguments"),
         argument_errors(given, F.col("schema")).alias("errors"),
     )

@@ -7,7 +7,7 @@ import numpy as np
 
 from shelfwise.llm.host_reputation import judge_urls
 from shelfwise.llm.sharding import shard_records
-from shelfwise.llm.tool_calls import link_tool_calls
+from shelfwise.llm.tool_calls import call_levels, link_tool_calls
 from shelfwise.llm.vector_search import top_products
 
 
@@ -86,3 +86,11 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert (rows[1, "a"].n_calls, rows[1, "a"].n_results) == (2, 2)
     assert rows[1, "c"].message == '{"arguments":{"a":{"b":"é","y":2},"n":1},"id":"c","name":"f","result":"say \\"hi\\""}'
     assert json.loads(rows[1, "a"].message) == {"arguments": None, "id": "a", "name": "f", "result": "one"}
+
+
+def test_levels_of_long_chains_forks_and_circles(spark):
+    needs = {k: [k - 1] for k in range(1, 50)} | {0: [], 60: [49, 3], 61: [60, 10], 62: [61, 60], 70: [71], 71: [72], 72: [70], 73: [72, 5]}
+    rows = [(1, str(k), [str(n) for n in v]) for k, v in needs.items()]
+    found = call_levels(spark.createDataFrame(rows, "conv_id long, call_id string, depends_on array<string>")).collect()
+    expected = {k: k for k in range(50)} | {60: 50, 61: 51, 62: 52} | dict.fromkeys(range(70, 74))
+    assert {int(r.call_id): r.level for r in found} == expected
