@@ -22,6 +22,20 @@ TOKEN_LIMIT = 2048
 NEIGHBOURS = 10
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
+#: Second labels under which each country's registry hands out names, so that a.shop.co.uk belongs to shop.co.uk.
+REGISTRY_LABELS = {
+    "ar": "com edu gob gov int mil net org tur", "at": "ac co gv or", "au": "asn com edu gov id net org",
+    "br": "com edu gov mil net org", "cn": "ac com edu gov mil net org", "es": "com edu gob nom org",
+    "gr": "com edu gov net org", "hk": "com edu gov idv net org", "id": "ac biz co go mil my net or sch web",
+    "il": "ac co gov muni net org", "in": "ac co edu firm gen gov ind mil net nic org res", "jp": "ac ad co ed go gr lg ne or",
+    "kr": "ac co go mil ne or pe re", "mx": "com edu gob net org", "my": "com edu gov mil name net org",
+    "nz": "ac co geek gen govt health iwi kiwi maori mil net org school", "ph": "com edu gov mil net ngo org",
+    "pl": "com edu gov net org", "pt": "com edu gov int net nome org publ", "sg": "com edu gov net org per",
+    "th": "ac co go in mi net or", "tr": "com edu gov net org", "tw": "com edu gov idv mil net org", "ua": "com edu gov in net org",
+    "uk": "ac co gov ltd me net nhs org plc police sch", "vn": "com edu gov net org", "za": "ac co gov law mil net nom org school web",
+}
+LONG_SUFFIXES = [f"{label}.{country}" for country, labels in REGISTRY_LABELS.items() for label in labels.split()]
+
 
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -80,7 +94,7 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     document = F.regexp_extract("url", r"/(\d{1,18})(?:\.html|/)?(?:[?#].*)?$", 1).try_cast("long")
     outcomes = labels.groupBy("_doc").agg(F.max("bad").alias("bad"))
-    judged = judge_urls(pages.join(outcomes, document == F.col("_doc"), "left").drop("_doc"), URL_RULES)
+    judged = judge_urls(pages.join(outcomes, document == F.col("_doc"), "left").drop("_doc"), URL_RULES, long_suffixes=LONG_SUFFIXES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share", "bound")
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 
 from shelfwise.llm.host_reputation import judge_urls
+from shelfwise.llm.jobs import page_verdicts
 from shelfwise.llm.sharding import shard_records
 from shelfwise.llm.tool_calls import call_levels, link_tool_calls
 from shelfwise.llm.vector_search import top_products
@@ -56,6 +57,17 @@ def test_url_rules_and_reputation(spark):
     assert found[300].bad_share > found[301].bad_share and found[100].bound < found[100].bad_share
 
 
+def test_new_hosts_inherit_from_domains_under_long_suffixes(spark, tmp_path):
+    # Pages and labels made up for the test.
+    pages = [(k, f"http://{'old.bad' if k % 2 else 'old.good'}.co.uk/{k}") for k in range(80)]
+    pages += [(100, "http://new.bad.co.uk/x"), (101, "http://new.good.co.uk/x")]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(k, 1, k % 2) for k in range(80)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    share = {r.page_id: r.bad_share for r in page_verdicts(spark, str(tmp_path)).collect()}
+    assert share[100] > share[101] + 0.1
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Conversations made up for the test.
     calls = [
