@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.decontamination import with_leaks
+from shelfwise.llm.fill_in_middle import fill_in_middle, restored
 from shelfwise.llm.host_reputation import judge_urls
 from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.packing import pack_documents
@@ -111,3 +112,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     vectors = read_table(spark, data_dir, "embeddings").where(finite).select("vec_id", scaled.alias("vector"))
     return top_products(vectors, vectors.where(F.col("vec_id") % 100 == 0), NEIGHBOURS)
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document as written for infilling, and of the text restored from that."""
+    written = fill_in_middle(read_table(spark, data_dir, "documents"))
+    return written.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
