@@ -12,6 +12,7 @@ from shelfwise.llm.fill_in_middle import fill_in_middle, restored
 from shelfwise.llm.host_reputation import judge_urls
 from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.packing import pack_documents
+from shelfwise.llm.similarity_join import similar_documents
 from shelfwise.llm.token_counts import count_tokens
 from shelfwise.llm.token_files import read_token_files, with_start, write_token_files
 from shelfwise.llm.toxicity import fit_toxicity, toxicity
@@ -122,3 +123,8 @@ def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents joined by at least 85 per cent of their four-word shingles, as groups."""
+    return similar_documents(read_table(spark, data_dir, "documents"), shingle=4, percent=85)

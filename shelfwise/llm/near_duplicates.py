@@ -7,11 +7,8 @@ posterior probability that its similarity reaches the threshold is too low; all
 together lose a link with a probability of at most ``MISS``.  Survivors are compared on
 their full sets.
 
-Buckets are never expanded into all pairs.  Every member is first compared with one
-pivot, and links merge sets into components.  Buckets that still hold several components
-get another pivot while that finds links; then their members of different components are
-compared within bounded blocks, which only report likely links.  So a bucket that holds a
-third of all documents is shared among tasks and still loses no link.
+Buckets are never expanded into pairs: ``groups`` deals their members to bounded blocks, where
+both checks run, and only links that join something leave a task.
 """
 
 from __future__ import annotations
@@ -22,10 +19,10 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.components import components
+from shelfwise.llm.groups import Joined, linked_components
 from shelfwise.llm.words import hashed_words, shingle_hashes, text_slices
 from shelfwise.runtime import ship_package
 from shelfwise.sources.tables import scratch_path, write_snapshot
@@ -33,7 +30,6 @@ from shelfwise.sources.tables import scratch_path, write_snapshot
 BANDS, ROWS = 42, 6
 BATCH = 21
 MISS = 1e-4
-BLOCK = 1000
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, BANDS * ROWS, np.uint32)
@@ -112,117 +108,38 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 2000):
             part = batch.slice(start, 2000)
+            signed = np.frombuffer(b"".join(part["signature"].to_pylist()), "<u2")
             nodes = np.repeat(part["node"].to_numpy(), BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(band_keys(_signatures(part["signature"])).ravel()), pa.array(nodes)], names=["band", "node"])
+            yield pa.RecordBatch.from_arrays([pa.array(band_keys(signed).ravel()), pa.array(nodes)], names=["key", "node"])
 
 
-def _survivors(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
-    """Which pairs of signatures survive the sequential comparison."""
-    alive, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
-    for step, fewest in enumerate(fewest_matches(similarity, MISS)):
+def survivors(one: np.ndarray, others: np.ndarray, fewest: np.ndarray) -> np.ndarray:
+    """Which of the ``others`` survive the sequential comparison of signatures with ``one``."""
+    alive, matches = np.arange(len(others)), np.zeros(len(others), np.int64)
+    for step, least in enumerate(fewest):
         part = slice(step * BATCH, (step + 1) * BATCH)
-        matches[alive] += (a[alive, part] == b[alive, part]).sum(axis=1)
-        alive = alive[matches[alive] >= fewest]
+        matches = matches + (others[alive, part] == one[part]).sum(axis=1)
+        alive, matches = alive[matches >= least], matches[matches >= least]
     return alive
 
 
-def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(len(column), BANDS * ROWS)
-
-
-def _likely(similarity: float):
-    def keep(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = np.zeros(len(left), bool)
-        out[_survivors(_signatures(left), _signatures(right), similarity)] = True
-        return pa.array(out)
-
-    return F.arrow_udf(keep, "boolean")
-
-
-def _across(similarity: float):
-    """Likely links between members of different components in one block or pair of blocks."""
-    fewest = fewest_matches(similarity, MISS)[0]
-
-    def compare(table: pa.Table) -> pa.Table:
-        order = np.argsort(table["band"].to_numpy(), kind="stable")
-        table = table.take(pa.array(order))
-        band, node, component, block = (table[c].to_numpy() for c in ("band", "node", "component", "block"))
-        signed, found = _signatures(table["signature"]), []
-        edges = np.flatnonzero(np.diff(band)) + 1
-        edges = np.unique(np.concatenate([[0], edges, [len(node)]]))
-        for start, stop in zip(edges, edges[1:]):
-            left = np.arange(start, stop)[block[start:stop] == table["i"][0].as_py()]
-            right = np.arange(start, stop)[block[start:stop] == table["j"][0].as_py()]
-            for some in np.array_split(left, len(left) * len(right) // 50_000 + 1):
-                same = (signed[some, None, :BATCH] == signed[None, right, :BATCH]).sum(axis=2)
-                x, y = np.nonzero((same >= fewest) & (component[some, None] != component[None, right]))
-                x, y = some[x], right[y]
-                if table["i"][0] == table["j"][0]:  # both orders of a pair meet here
-                    x, y = x[x < y], y[x < y]
-                alive = _survivors(signed[x], signed[y], similarity)
-                x, y = x[alive], y[alive]
-                if len(x):  # a pair may share several bands and is reported in the first
-                    keys = band_keys(signed[x])
-                    first = np.argmax(keys == band_keys(signed[y]), axis=1)
-                    here = keys[np.arange(len(x)), first] == band[start]
-                    found.append(np.stack([node[x[here]], node[y[here]]]))
-        a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    return compare
-
-
-def _linked(size: int, percent: int):
-    """Exact comparison of the full sets of two texts."""
-
-    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for start in range(0, len(left), 200):
-            pairs = zip(*(shingle_sets(x.slice(start, 200), size) for x in (left, right)))
-            for a, b in pairs:
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                out.append(100 * shared >= percent * (len(a) + len(b) - shared))
-        return pa.array(out, pa.bool_())
-
-    return F.arrow_udf(linked, "boolean")
+def _compare(size: int, percent: int):
+    """Sequential comparison of the signatures in a block, and of the full sets of survivors."""
+    fewest = fewest_matches(percent / 100, MISS)
 
+    def compare(texts: pa.Array, labels: np.ndarray) -> list[tuple[int, int]]:
+        sets = list(shingle_sets(texts, size))
+        signed, joined = np.stack([signature(s) for s in sets]), Joined(labels)
+        for row, own in enumerate(sets):
+            later = row + 1 + np.flatnonzero(joined.of[row + 1 :] != joined.of[row])
+            for other in later[survivors(signed[row], signed[later], fewest)]:
+                if joined.of[other] != joined.of[row]:
+                    shared = len(np.intersect1d(own, sets[other], assume_unique=True))
+                    if 100 * shared >= percent * (len(own) + len(sets[other]) - shared):
+                        joined.link(row, np.array([other]))
+        return joined.links
 
-class _Links:
-    """Checks candidate pairs (a, b) of nodes."""
-
-    def __init__(self, nodes: DataFrame, texts: DataFrame, size: int, percent: int):
-        self.signed, self.texts, self.spark = nodes, texts, nodes.sparkSession
-        self.similarity, self.exact = percent / 100, _linked(size, percent)
-
-    def _with(self, pairs: DataFrame, values: DataFrame) -> DataFrame:
-        key, value = values.columns
-        for end in ("a", "b"):
-            pairs = pairs.join(values.select(F.col(key).alias(end), F.col(value).alias(f"_{end}")), end)
-        return pairs
-
-    def likely(self, pairs: DataFrame) -> DataFrame:
-        return self._with(pairs, self.signed).where(_likely(self.similarity)("_a", "_b")).select("a", "b")
-
-    def likely_across(self, members: DataFrame) -> DataFrame:
-        """Likely links of members (band, node, component) across the components of their band."""
-        sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-        groups = members.count() // BLOCK + 1
-        dealt = members.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-        dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        dealt = dealt.join(self.signed, "node").select(
-            "band", "node", "component", "signature", "block",
-            F.pmod("band", F.lit(groups)).alias("g"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        )
-        return dealt.groupBy("g", "i", "j").applyInArrow(_across(self.similarity), "a long, b long")
-
-    def confirm(self, near: DataFrame) -> DataFrame:
-        """The likely pairs that are links on their full sets, stored."""
-        near = write_snapshot(near, scratch_path(self.spark, "near-pairs"))
-        needed = near.select("a").union(near.select("b")).distinct()
-        texts = self.texts.join(needed, self.texts["doc_id"] == needed["a"], "left_semi")
-        texts = write_snapshot(texts, scratch_path(self.spark, "near-texts"))
-        linked = self._with(near, texts).where(self.exact("_a", "_b")).select("a", "b")
-        return write_snapshot(linked, scratch_path(self.spark, "links"))
+    return compare
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -243,35 +160,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     full = sets.where("n_shingles > 0 and doc_id is not null")
     first = full.groupBy("content").agg(F.min("doc_id").alias("node"))
     nodes = full.join(first.withColumnRenamed("content", "_content"), (F.col("doc_id") == F.col("node")) & (F.col("content") == F.col("_content")))
-    nodes = write_snapshot(nodes.select("node", "signature"), scratch_path(spark, "nodes"))
-
-    bands = nodes.mapInArrow(_bands, "band long, node long").repartition("band")  # one shuffle for both uses
-    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("pivot")).where("n > 1")
-    buckets = write_snapshot(bands.join(shared, "band").select("band", "node", "pivot"), scratch_path(spark, "buckets"))
-
-    signed = nodes.join(buckets.select("node").distinct(), "node", "left_semi")
-    signed = write_snapshot(signed, scratch_path(spark, "signatures"))
-    check = _Links(signed, texts, shingle, percent)
-    pairs = buckets.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links, turn = None, 0
-    while True:
-        pairs = write_snapshot(pairs, scratch_path(spark, "pairs"))
-        found = check.confirm(check.likely(pairs))
-        links = found if links is None else write_snapshot(links.union(found), scratch_path(spark, "links"))
-        joined, turn = components(links), turn + 1
-        members = buckets.join(joined, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-        several = members.groupBy("band").agg(
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).alias("pivot"),
-        )
-        members = members.join(several.where("low < high").select("band", "pivot"), "band")
-        members = write_snapshot(members, scratch_path(spark, "open-buckets"))
-        if found.count() * 100 <= pairs.count():
-            break
-        pairs = members.where("component <> pivot.component").select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct()
-    found = check.confirm(check.likely_across(members.drop("pivot")))
-    joined = components(links.union(found))
+    nodes = write_snapshot(nodes.select("node", "n_shingles", "signature"), scratch_path(spark, "nodes"))
+    keys = nodes.mapInArrow(_bands, "key long, node long")
+    joined = linked_components(keys, nodes.groupBy("node").agg(F.max("n_shingles").alias("size")), texts, _compare(shingle, percent))
 
     named = first.join(joined, "node", "left").select("content", F.coalesce("component", "node").alias("component_id"))
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
