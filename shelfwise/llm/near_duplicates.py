@@ -169,3 +169,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     out = sets.select("doc_id", "n_shingles", "content").join(named, "content", "left")
     out = out.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))
     return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group the one with the smallest doc_id.
+
+    Equal rows count once.  Different rows that share an id, or have none, are judged each
+    by its own text; all but one of an id give way to rows of other ids.
+    """
+    reused = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("_reused"))
+    same = F.col("doc_id").eqNullSafe(F.col("_reused"))
+    large = F.shiftrightunsigned(F.xxhash64(*docs.columns), 2).bitwiseOR(F.lit(1 << 62))
+    rows = docs.join(reused, same, "left_anti").withColumn("_row", F.col("doc_id").cast("long"))
+    several = docs.join(reused, same, "left_semi").distinct().withColumn("_row", large)
+    first = several.where("doc_id is not null").groupBy("doc_id").agg(F.min("_row").alias("_first"))
+    several = several.join(first.withColumnRenamed("doc_id", "_id"), F.col("_row") == F.col("_first"), "left")
+    rows = rows.union(several.withColumn("_row", F.coalesce(F.col("_id").cast("long"), "_row")).drop("_id", "_first"))
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle, percent)
+    copies = found.where(~F.col("kept")).select(F.col("doc_id").alias("_copy"))
+    return rows.join(copies, F.col("_row") == F.col("_copy"), "left_anti").drop("_row")

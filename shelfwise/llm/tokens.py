@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from shelfwise.llm.words import text_slices
 
 MEMO_WORDS = 600_000
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 2_000_000
 _LETTERS_DIGITS_SYMBOLS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 _PRINTABLE = re.compile(r"[!-@\[-~]+")
@@ -62,7 +62,7 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.by_word = drops_white_space(spec)
-        self.markers = [t["content"] for t in spec["added_tokens"]]
+        self.markers = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or "(?!)", re.IGNORECASE)
         self._forget()
 
     def _forget(self) -> None:
@@ -98,23 +98,29 @@ class TextEncoder:
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The memo's number of every word in order, and how many words each row has."""
-        texts = pc.replace_substring(texts, "\n", " ")  # also a fresh copy: ascii_lower misreads array slices
-        lowered = pc.ascii_lower(texts)
-        for marker in self.markers:  # a marker in capitals is ordinary text and must stay so
-            lowered = pc.if_else(pc.match_substring(texts, marker, ignore_case=True), texts, lowered)
-        rows = pc.split_pattern(lowered, " ")
+        rows = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = rows.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        distinct = list(map(self._folded, coded.dictionary.to_numpy(zero_copy_only=False).tolist()))
         if len(self.memo) > MEMO_WORDS:
             self._forget()
         known = np.array(list(map(self.memo.get, distinct, repeat(-1))), np.int64)
         new = np.flatnonzero(known < 0)
         if len(new):
             words = [distinct[i] for i in new]
-            self._learn(words)
+            self._learn(list(dict.fromkeys(words)))
             known[new] = [self.memo[w] for w in words]
         return known[coded.indices.to_numpy()], pc.list_value_length(rows).to_numpy()
 
+    def _folded(self, word: str) -> str:
+        """The word in lower case where that cannot change its ids.
+
+        Beyond ASCII the library first joins letters with their accents, which may leave a
+        capital's accent apart; a marker in capitals is ordinary text and must stay so.
+        """
+        if not word.isascii() or not word.isalpha() and self.markers.search(word):
+            return word
+        return word.lower()
+
     def _learn(self, words: list[str]) -> None:
         """Add new words.  Ids are kept as bytes: millions of lists would keep Python's collector busy."""
         found, rest = {}, []

@@ -1,6 +1,7 @@
 """Encoding, token files, counts and packing, against the tokenizers library itself."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -41,6 +42,19 @@ def test_ids_are_the_library_s(files, name):
     assert ids.tolist() == sum(expected, [])
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_of_random_texts(files, name):
+    # Made up for the test: capitals with combining marks, and letters of many scripts in any order.
+    draw = random.Random(8)
+    marks, letters = [chr(c) for c in range(0x300, 0x370)], [chr(c) for c in [*range(33, 0x250), *range(0x370, 0x500), 0x3000, 0xAC00, 0x1100, 0x1161]]
+    texts = [f"{c}{m} x{c}{m}y" for c in "ABCHJKTWYZ" for m in marks]
+    texts += ["".join(draw.choices([*letters, *marks, *" \n\t" * 40, *"aEiSt'" * 40], k=30)) for _ in range(6000)]
+    ids, sizes = (encoder := TextEncoder(files[name])).encode(pa.array(texts))
+    expected = [e.ids for e in Tokenizer.from_file(files[name]).encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+    assert encoder.count(pa.array(texts)).tolist() == list(map(len, expected))
+
+
 def test_token_files_round_trip(spark, docs, files, tmp_path):
     path = str(tmp_path / "files")
     write_token_files(docs, files["word_bpe_49k.json"], path)
