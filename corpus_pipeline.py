@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.decontamination import with_leaks
 from shelfwise.llm.jobs import TOXIC, document_toxicity, tokenizer_file
-from shelfwise.llm.near_duplicates import near_duplicates
+from shelfwise.llm.near_duplicates import without_near_duplicates
 from shelfwise.llm.packing import pack_documents
 from shelfwise.sources.tables import read_table, scratch_path, write_snapshot
 
@@ -24,8 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    return without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
