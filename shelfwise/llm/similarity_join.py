@@ -48,20 +48,24 @@ def fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a sorted set of n-gram hashes; any two linked, different sets have one in common.
 
     The larger set's class fixes the fragments, so a set also has the keys of classes its
-    larger partners may be in.  Empty fragments give no key.  When so many are empty that all fragments two
-    sets agree in may be, the set also has its smallest n-grams as keys, enough for one in common.
+    larger partners may be in.  Of a class only the fullest fragments give keys, one more than may
+    differ: the fullest of those that two sets agree in is then among them, and few n-grams
+    of a common passage are no key.  When so many fragments are empty that all that agree may
+    be, the set also has its smallest n-grams as keys, enough for one in common.
     """
     n, keys = len(grams), []
     for number, top in size_classes(n, n * 100 // percent):
         differ = largest_difference(2 * top, percent)
         if not differ:
             continue  # only equal sets are linked
-        cuts = differ + differ // 12 + 2
+        cuts = differ + differ // 3 + 2
         fragment = ((grams >> np.uint64(32)) * np.uint64(cuts)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], fragment[1:] != fragment[:-1]]))
         own = np.add.reduceat((grams ^ grams >> np.uint64(29)) * _MIX, first)
         if len(first) <= differ:
             own = np.concatenate([own, grams[: n - -(-n * percent // 100) + 1]])
+        else:
+            own = own[np.lexsort((own, -np.diff(first, append=n)))[: differ + 1]]
         own = (own ^ np.uint64(number)) * _MIX
         keys.append(own ^ own >> np.uint64(31))
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
