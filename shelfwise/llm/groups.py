@@ -24,6 +24,7 @@ from shelfwise.sources.tables import scratch_path, write_snapshot
 BLOCK_NODES = 1000
 BLOCK_SIZE = 500_000
 TASK_SIZE = 1_000_000
+SENT_MEMBERS = 1_000_000  # up to so many members are sent to the texts; more are shuffled with them
 
 Compare = Callable[[pa.Array, np.ndarray], list[tuple[int, int]]]
 
@@ -66,8 +67,9 @@ def _compared(members: DataFrame, texts: DataFrame, compare: Compare) -> DataFra
     """Links among members (part, node, component, size) that share a part, stored."""
     spark = members.sparkSession
     members = write_snapshot(members, scratch_path(spark, "block-members"))
-    tasks = (members.agg(F.sum("size")).first()[0] or 0) // TASK_SIZE + 1
-    dealt = members.join(texts, members["node"] == texts["doc_id"]).withColumn("task", F.pmod("part", F.lit(tasks)))
+    size, n = members.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    tasks = size // TASK_SIZE + 1
+    dealt = (F.broadcast(members) if n <= SENT_MEMBERS else members).join(texts, members["node"] == texts["doc_id"]).withColumn("task", F.pmod("part", F.lit(tasks)))
     links = dealt.select("task", "part", "node", "component", "text").groupBy("task").applyInArrow(_proven(compare), "a long, b long")
     return write_snapshot(links, scratch_path(spark, "links"))
 

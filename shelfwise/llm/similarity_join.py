@@ -151,13 +151,12 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     sets = texts.mapInArrow(_sets(shingle, percent), "doc_id long, n_shingles long, content binary, keys array<long>")
     sets = write_snapshot(sets, scratch_path(spark, "gram-sets"))
     full = sets.where("n_shingles > 0 and doc_id is not null")
-    first = full.groupBy("content").agg(F.min("doc_id").alias("node"))
-    copies = full.select("doc_id", "content").join(first, "content").where("doc_id > node").select("doc_id", "content")
-    nodes = full.withColumnRenamed("doc_id", "node").join(copies.withColumnRenamed("doc_id", "node"), ["node", "content"], "left_anti")
-    keys = nodes.select(F.explode("keys").alias("key"), "node")
-    sizes = nodes.groupBy("node").agg(F.max("n_shingles").alias("size"))
+    node, size = F.min("doc_id").alias("node"), F.first("n_shingles").alias("size")
+    first = full.groupBy("content").agg(node, size)
+    keys = full.groupBy("content").agg(node, F.first("keys").alias("keys")).select(F.explode("keys").alias("key"), "node")
+    sizes = first.groupBy("node").agg(F.max("size").alias("size"))
     joined = linked_components(keys, sizes, texts, _compare(shingle, percent))
-    named = first.join(joined, "node", "left").select("content", F.coalesce("component", "node").alias("component_id"))
+    named = first.drop("size").join(joined, "node", "left").select("content", F.coalesce("component", "node").alias("component_id"))
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     out = sets.select("doc_id", "n_shingles", "content").join(named, "content", "left")
     return out.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))
