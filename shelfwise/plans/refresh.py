@@ -1,22 +1,26 @@
-"""Incremental refresh of product_final when a new export lands.
-
-The refreshed table must equal a full rebuild on the newest data, yet only
-new or changed descriptions are sent to the embedder: every refreshed row
-first looks up its description among the vectors already stored (equal texts
-give equal vectors), and only descriptions found nowhere are embedded.  The
-difference between the old and the new table, keyed by ``Uniq_Id``, is
-recorded as the change feed that was applied.
+"""Keeping product_final and its search index up to date, product by product.
+
+A refresh compares the newest product data with ``product_final`` and replaces the rows of
+products that differ.  Descriptions that a product had before keep their stored vectors;
+only new ones are sent to the embedder.  Every refresh leaves a version with the products it
+changed.  A sync applies the versions that the index has not seen and notes how far it came in the
+same step, so nothing is lost or applied twice, wherever it stops.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from shelfwise.operators.embedding import DEFAULT_EMBEDDER, embed
+from shelfwise.operators.ivf import fit_centroids, nearest_cell
 from shelfwise.plans.products import current_products, export_date, read_product_feed
-from shelfwise.plans.retrieval import EMBEDDED_COLUMNS, FINAL_COLUMNS, RENAMES, VECTOR, attach_warranties
+from shelfwise.plans.retrieval import EMBEDDED_COLUMNS, FINAL_COLUMNS, RENAMES, VECTOR, attach_warranties, final_table, search_items
+from shelfwise.plans.vectors import default_cells
 from shelfwise.plans.warranties import read_warranty_files, warranty_rows
+from shelfwise.sources.keyed import KeyedTable
 from shelfwise.sources.tables import scratch_path, write_snapshot
 
 VALUE_COLUMNS = [c for c in FINAL_COLUMNS if c != VECTOR]
@@ -28,53 +32,87 @@ def final_without_vectors(products: DataFrame, warranties: DataFrame) -> DataFra
 
 
 def reuse_or_embed(rows: DataFrame, previous: DataFrame, embedder=DEFAULT_EMBEDDER) -> DataFrame:
-    """Attach stored vectors by description; embed only descriptions not stored yet."""
-    known = (
-        previous.where(F.col(VECTOR).isNotNull())
-        .select("Product_Description", VECTOR)
-        .dropDuplicates(["Product_Description"])
-    )
-    matched = rows.join(known, "Product_Description", "left")
+    """Attach the vector that a product's description had in ``previous``; embed descriptions new to it."""
+    same = ["Uniq_Id", "Product_Description"]
+    known = previous.where(F.col(VECTOR).isNotNull()).select(*same, VECTOR).dropDuplicates(same)
+    matched = rows.join(known, same, "left")
     missing = F.col(VECTOR).isNull() & F.col("Product_Description").isNotNull()
     fresh = matched.where(missing).drop(VECTOR).withColumn(VECTOR, embed("Product_Description", embedder))
     return matched.where(~missing).unionByName(fresh).select(*FINAL_COLUMNS)
 
 
-def table_changes(old: DataFrame, new: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Per key: insert, delete or update between two versions of a table (rows as sets, NULLs equal)."""
-    def sets(df, name):
-        return df.groupBy(key).agg(F.array_sort(F.collect_set(F.struct(*columns))).alias(name))
+def refresh_product_final(final: KeyedTable, products: DataFrame, warranties: DataFrame, embedder=DEFAULT_EMBEDDER) -> int:
+    """Bring ``final`` to these products and warranties; returns its version, a new one if anything changed."""
+    spark = final.spark
+    rows = write_snapshot(final_without_vectors(products, warranties), scratch_path(spark, "product-values"))
+    changes = write_snapshot(final.changes_to(rows, VALUE_COLUMNS), scratch_path(spark, "product-changes"))
+    if changes.isEmpty():
+        return final.version()["version"]
+    changed = rows.join(changes.select("Uniq_Id"), "Uniq_Id", "left_semi")
+    return final.merge(changes, reuse_or_embed(changed, final.read(changes), embedder))
+
+
+def index_table(spark: SparkSession, path: str, final: KeyedTable) -> KeyedTable:
+    """The search index of ``final`` at ``path``: a row and its cell for each product that can be found."""
+    schema = StructType([*final.schema.fields]).add("cell", IntegerType())
+    return KeyedTable(spark, path, final.key, schema, final.keys_per_bucket)
+
+
+def sync_index(final: KeyedTable, index: KeyedTable, centroids: np.ndarray) -> int:
+    """Apply what changed in ``final`` since the last sync; returns how many versions that were.
+
+    The index holds each product that has exactly one distinct row, with a vector, and the number of
+    its nearest centroid.  Products with several rows are set aside.  Without changes nothing is written.
+    """
+    newest, applied = final.version(), index.version()["position"]
+    if newest["version"] == applied:
+        return 0
+    keys = write_snapshot(final.changed_keys(applied, newest["version"]), scratch_path(final.spark, "keys-to-sync"))
+    rows = final.read(keys, newest).distinct()
+    single = rows.groupBy(final.key).agg(F.count("*").alias("n"), F.first(F.struct(*final.schema.names)).alias("row")).where("n = 1")
+    found = single.select("row.*").where(F.col(VECTOR).isNotNull()).withColumn("cell", nearest_cell(VECTOR, centroids))
+    index.merge(keys, found, newest["version"])
+    return newest["version"] - applied
+
+
+# ---------------------------------------------------------------- jobs
+
 
-    both = sets(old, "_old").join(sets(new, "_new"), key, "full")
-    kind = (
-        F.when(F.col("_old").isNull(), "insert")
-        .when(F.col("_new").isNull(), "delete")
-        .when(~F.col("_old").eqNullSafe(F.col("_new")), "update")
-    )
-    return both.select(key, kind.alias("change_type")).where(F.col("change_type").isNotNull())
+def _exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list]:
+    """The product feed with each record's export date, and all dates in order (one per export)."""
+    feed = read_product_feed(spark, data_dir).withColumn("_date", export_date("source_file"))
+    return feed, [r[0] for r in feed.select("_date").where("_date is not null").distinct().orderBy("_date").collect()]
 
 
-def refresh_product_final(
-    previous: DataFrame, products: DataFrame, warranties: DataFrame, changes_path: str, embedder=DEFAULT_EMBEDDER
-) -> DataFrame:
-    """The new product_final; the applied change feed is written to ``changes_path``."""
-    rows = final_without_vectors(products, warranties)
-    refreshed = reuse_or_embed(rows, previous, embedder)
-    changes = table_changes(previous.select(*VALUE_COLUMNS), rows, "Uniq_Id", [c for c in VALUE_COLUMNS if c != "Uniq_Id"])
-    changes.write.mode("errorifexists").parquet(changes_path)
-    return refreshed
+def _products_until(feed: DataFrame, date) -> DataFrame:
+    return current_products(feed.where(F.col("_date") <= F.lit(date)).drop("_date"))
 
 
 def incremental_product_final(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build product_final from all exports but the newest, then refresh it with the newest."""
-    feed = read_product_feed(spark, data_dir).withColumn("_d", export_date("source_file"))
-    newest = feed.agg(F.max("_d")).first()[0]
+    """Build product_final from all exports but the newest, then refresh it in place with the newest."""
+    feed, dates = _exports(spark, data_dir)
     warranties = warranty_rows(read_warranty_files(spark, data_dir))
-    run = scratch_path(spark, "product_final_refresh")
-    older = current_products(feed.where(F.col("_d") < F.lit(newest)).drop("_d"))
-    first = final_without_vectors(older, warranties).select(
-        *EMBEDDED_COLUMNS, embed("Product_Description").alias(VECTOR), "warranty_info"
-    )
-    previous = write_snapshot(first, f"{run}/previous")
-    refreshed = refresh_product_final(previous, current_products(feed.drop("_d")), warranties, f"{run}/changes")
-    return write_snapshot(refreshed, f"{run}/final")
+    final = final_table(spark, scratch_path(spark, "refreshed-product-final"))
+    for date in dates[-2:]:
+        refresh_product_final(final, _products_until(feed, date), warranties)
+    return final.read()
+
+
+def sync_product_final_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh product_final export by export, and keep its search index in step with two syncs.
+
+    Centroids are fitted to the first export and stay fixed.  The second sync covers all later exports at once.
+    """
+    feed, dates = _exports(spark, data_dir)
+    warranties = write_snapshot(warranty_rows(read_warranty_files(spark, data_dir)), scratch_path(spark, "warranty-texts"))
+    run = scratch_path(spark, "synced-index")
+    final = final_table(spark, f"{run}/product_final")
+    index, centroids = index_table(spark, f"{run}/index", final), None
+    for date in dates:
+        refresh_product_final(final, _products_until(feed, date), warranties)
+        if centroids is None and not (items := search_items(final.read())).isEmpty():
+            centroids = fit_centroids(items, VECTOR, default_cells(items.count()))
+            sync_index(final, index, centroids)
+    if centroids is not None:
+        sync_index(final, index, centroids)
+    return index.read()

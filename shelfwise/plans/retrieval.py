@@ -19,6 +19,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, StructType
 
 from shelfwise.functions.language import WHITESPACE
 from shelfwise.operators.embedding import DEFAULT_BATCH_SIZE, DEFAULT_EMBEDDER, embed, spread
@@ -27,11 +28,15 @@ from shelfwise.operators.knn import nearest_neighbours
 from shelfwise.plans.products import current_products, read_product_feed
 from shelfwise.plans.vectors import default_cells
 from shelfwise.plans.warranties import read_warranty_files, warranty_rows
+from shelfwise.sources.keyed import KeyedTable
 from shelfwise.sources.tables import (
     path_exists,
     read_table,
     replace_table,
+    scratch_path,
+    table_location,
     workspace,
+    write_snapshot,
     write_text,
 )
 
@@ -47,6 +52,8 @@ EMBEDDED_COLUMNS = ["Uniq_Id", "Product_Title", "Product_Description", "Combo_Of
 VECTOR = "product_description_embedding"
 FINAL_COLUMNS = [*EMBEDDED_COLUMNS, VECTOR, "warranty_info"]
 
+FINAL_SCHEMA = StructType([StructField(c, ArrayType(FloatType()) if c == VECTOR else StringType()) for c in FINAL_COLUMNS])
+
 # Index cells that a question search probes, whatever the size of the catalogue.  Questions
 # are worded unlike descriptions, so they need more cells than products among themselves.
 PROBES = 12
@@ -274,13 +281,24 @@ def embed_product_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.select("uniqid", "product_title", embed("product_title").alias("title_embedding"))
 
 
+def final_table(spark: SparkSession, path: str | None = None) -> KeyedTable:
+    """product_final as a table that records which products each change touched."""
+    return KeyedTable(spark, path or table_location(spark, "product_final"), "Uniq_Id", FINAL_SCHEMA)
+
+
 def build_product_final(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace ``product_info_embedd`` and ``product_final``; mark product_final as change-tracked."""
+    """Replace ``product_info_embedd`` and ``product_final``, and record which products changed.
+
+    ``final_table(spark)`` opens the table later; the view ``product_final`` shows it to SQL.
+    """
     products = current_products(read_product_feed(spark, data_dir))
     embedded = replace_table(embed_descriptions(products), "product_info_embedd")
-    final = attach_warranties(embedded, warranty_rows(read_warranty_files(spark, data_dir)))
-    out = replace_table(final, "product_final")
-    spark.sql("ALTER TABLE product_final SET TBLPROPERTIES ('shelfwise.changeFeed' = 'true')")
+    warranties = warranty_rows(read_warranty_files(spark, data_dir))
+    rows = write_snapshot(attach_warranties(embedded, warranties), scratch_path(spark, "product-final-rows"))
+    final = final_table(spark)
+    final.merge(final.changes_to(rows), rows)
+    out = final.read()
+    out.createOrReplaceTempView("product_final")
     return out
 
 

@@ -1,4 +1,4 @@
-"""Shared pieces of the streaming jobs: sources, triggers and published snapshots.
+"""Shared pieces of the streaming jobs: sources, triggers and keyed targets.
 
 Streams read Parquet files landing in a folder (``pathGlobFilter`` selects
 the files of one log) and run with ``trigger(availableNow=True)``: every run
@@ -6,25 +6,16 @@ processes what has landed since the last checkpoint and stops, which suits
 on-demand refreshes.  The same code runs continuously with a processing-time
 trigger.
 
-Keyed targets without a transactional table format are kept as *published
-snapshots*: each micro-batch writes the merged table to a new folder and then
-replaces a small pointer file naming it.  A reader always sees a complete
-snapshot, and a micro-batch replayed after a failure simply writes a new
-folder from the same inputs, so its effect is applied exactly once.
+Keyed targets are ``sources.keyed`` tables: a micro-batch rewrites only the buckets that hold
+its keys, and one replayed after a failure gives the same rows again.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shelfwise.sources.tables import path_exists, read_text, write_text
-
-POINTER = "_current"
-
 
 def file_stream(
     spark: SparkSession,
@@ -46,18 +37,3 @@ def run_available(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
-
-
-def current_snapshot(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """The published snapshot of ``target``, or an empty frame before the first publish."""
-    if path_exists(spark, f"{target}/{POINTER}"):
-        name = read_text(spark, f"{target}/{POINTER}").strip()
-        return spark.read.schema(schema).parquet(f"{target}/{name}")
-    return spark.createDataFrame([], schema)
-
-
-def publish_snapshot(df: DataFrame, target: str, batch_id: int) -> None:
-    """Write ``df`` as a new snapshot folder of ``target`` and point readers at it."""
-    name = f"v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(f"{target}/{name}")
-    write_text(df.sparkSession, f"{target}/{POINTER}", name)

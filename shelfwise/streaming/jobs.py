@@ -25,7 +25,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shelfwise.operators.ivf import nearest_cell
 from shelfwise.plans.catalogue import STATE_COLUMNS, latest_versions
-from shelfwise.streaming.common import current_snapshot, file_stream, publish_snapshot, run_available
+from shelfwise.sources.keyed import KeyedTable
+from shelfwise.sources.tables import scratch_path, write_snapshot
+from shelfwise.streaming.common import file_stream, run_available
 
 DIMENSION = 1024
 
@@ -84,13 +86,6 @@ def latest_changes_stream(stream: DataFrame) -> DataFrame:
     return latest_versions(stream)
 
 
-def merge_states(current: DataFrame, updates: DataFrame, key: str = "uniqid") -> DataFrame:
-    """Replace the updated keys of ``current``; keys whose latest change is a delete go."""
-    kept = current.join(updates.select(key), key, "left_anti")
-    live = updates.where(F.col("change_type") != "delete").select(*current.columns)
-    return kept.unionByName(live)
-
-
 def _state_schema(changes_schema: StructType) -> StructType:
     return StructType([changes_schema[c] for c in STATE_COLUMNS])
 
@@ -105,11 +100,11 @@ def upsert_catalogue(
 ) -> DataFrame:
     """Merge the change feed into the keyed product table at ``target``; return the table."""
     changes_schema = _schema_of(spark, folder, glob)
-    state_schema = _state_schema(changes_schema)
+    table = KeyedTable(spark, target, "uniqid", _state_schema(changes_schema))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = current_snapshot(batch.sparkSession, target, state_schema)
-        publish_snapshot(merge_states(current, batch), target, batch_id)
+        states = write_snapshot(batch, scratch_path(spark, "upsert-batch"))
+        table.merge(states.select("uniqid", "version", "change_type"), states.where("change_type <> 'delete'"), batch_id)
 
     stream = file_stream(spark, folder, glob, changes_schema, max_files_per_trigger)
     query = (
@@ -121,7 +116,7 @@ def upsert_catalogue(
         .start()
     )
     run_available(query)
-    return current_snapshot(spark, target, state_schema)
+    return table.read()
 
 
 # ---------------------------------------------------------------- index sync
@@ -158,6 +153,7 @@ def sync_index(
         ]
     )
     C = np.asarray(centroids, dtype=np.float64)
+    index = KeyedTable(spark, f"{target}/index", "uniqid", index_schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -173,12 +169,10 @@ def sync_index(
          .withColumn("batch", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(f"{target}/quarantine"))
-        current = current_snapshot(session, f"{target}/index", index_schema)
         good = indexable(live, dimension).select(
             "uniqid", "version", nearest_cell("embedding", C).alias("cell"), "embedding"
         )
-        kept = current.join(states.select("uniqid"), "uniqid", "left_anti")
-        publish_snapshot(kept.unionByName(good), f"{target}/index", batch_id)
+        index.merge(states.select("uniqid", "version", "change_type"), good, batch_id)
 
     stream = file_stream(spark, folder, glob, changes_schema, max_files_per_trigger)
     query = (
@@ -190,7 +184,7 @@ def sync_index(
         .start()
     )
     run_available(query)
-    return current_snapshot(spark, f"{target}/index", index_schema)
+    return index.read()
 
 
 # ---------------------------------------------------------------- streaming answers
