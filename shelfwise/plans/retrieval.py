@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, Str
 
 from shelfwise.functions.language import WHITESPACE
 from shelfwise.operators.embedding import DEFAULT_BATCH_SIZE, DEFAULT_EMBEDDER, embed, spread
-from shelfwise.operators.ivf import build_index, index_metadata, search_index
+from shelfwise.operators.ivf import SAMPLE_SIZE, build_index, choose_probes, index_metadata, search_index
 from shelfwise.operators.knn import nearest_neighbours
 from shelfwise.plans.products import current_products, read_product_feed
 from shelfwise.plans.vectors import default_cells
@@ -32,6 +32,7 @@ from shelfwise.sources.keyed import KeyedTable
 from shelfwise.sources.tables import (
     path_exists,
     read_table,
+    read_text,
     replace_table,
     scratch_path,
     table_location,
@@ -54,10 +55,6 @@ FINAL_COLUMNS = [*EMBEDDED_COLUMNS, VECTOR, "warranty_info"]
 
 FINAL_SCHEMA = StructType([StructField(c, ArrayType(FloatType()) if c == VECTOR else StringType()) for c in FINAL_COLUMNS])
 
-# Index cells that a question search probes, whatever the size of the catalogue.  Questions
-# are worded unlike descriptions, so they need more cells than products among themselves.
-PROBES = 12
-
 SAMPLE_QUESTIONS = [
     "organic skin care products",
     "a moisturiser that is cruelty-free",
@@ -342,15 +339,28 @@ def retrieve_product_passages(spark: SparkSession, data_dir: str, k: int = 2) ->
     return passages(knn_by_text(questions, items, k, ["Product_Title"]))
 
 
+def question_probes(spark: SparkSession, path: str, questions: DataFrame, k: int) -> int:
+    """How many cells of the index at ``path`` questions need; measured on the first call and stored beside the index."""
+    stored = f"{path}/question_probes_{k}"
+    if not path_exists(spark, stored):
+        some = questions.orderBy(F.xxhash64("question_id"), "question_id").limit(SAMPLE_SIZE)
+        texts = some.groupBy("input").agg(F.count("*").alias("questions")).withColumn("embedding", embed("input"))
+        sample = write_snapshot(texts, scratch_path(spark, "sampled-questions"))
+        probes = choose_probes(spark, path, sample, k, query_key="input", query_vector="embedding", weight="questions")
+        write_text(spark, stored, str(probes))
+    return int(read_text(spark, stored))
+
+
 def indexed_question_search(
-    spark: SparkSession, data_dir: str, k: int = 5, nprobe: int = PROBES, cells: int | None = None
+    spark: SparkSession, data_dir: str, k: int = 5, nprobe: int | None = None, cells: int | None = None
 ) -> DataFrame:
+    """The nearest products of every question, from ``nprobe`` index cells or as many as questions need."""
     path = product_index(spark, data_dir, cells=cells)
     check_model(spark, path, DEFAULT_EMBEDDER)
     questions = questions_to_answer(read_questions(spark, data_dir))
     hits = search_index(
         spark, path, distinct_texts(questions), k,
-        query_key="input", query_vector="embedding", nprobe=nprobe,
+        query_key="input", query_vector="embedding", nprobe=nprobe or question_probes(spark, path, questions, k),
         item_columns=["Uniq_Id"], tie_key="Uniq_Id",
     )
     per_text = hits.select("input", "rank", "Uniq_Id", "distance")

@@ -111,24 +111,26 @@ def test_full_probe_equals_exact_search(spark, sf001):
     assert recall[6] == 1.0 and recall[1] <= recall[2] <= recall[6]
 
 
-def test_default_index_settings_reach_recall_target(spark, sf001):
-    latest = vectors.latest_vectors(vectors.read_product_vectors(spark, sf001))
-    path = scratch_path(spark, "test-default-index")
-    cells = vectors.index_product_vectors(latest, path).select("cell").distinct().count()
-    recall = vectors.recall_by_nprobe(spark, path, latest, [vectors.PROBES]).first().recall
-    assert vectors.PROBES < cells and recall >= 0.9
+@pytest.mark.parametrize("cells", [None, 50])
+def test_product_search_reaches_recall_with_few_or_many_cells(spark, sf001, cells):
+    exact = vectors.product_neighbours(spark, sf001).select("uniqid", "neighbour_uniqid")
+    found = vectors.indexed_product_neighbours(spark, sf001, cells=cells).select("uniqid", "neighbour_uniqid")
+    assert exact.intersect(found).count() / exact.count() >= 0.9
 
 
-def test_indexed_question_search_skips_cells_and_keeps_recall(spark, sf001):
-    path = retrieval.product_index(spark, sf001)
-    cells = index_metadata(spark, path)["cells"]
+@pytest.mark.parametrize("cells", [None, 200])
+def test_question_search_skips_cells_and_keeps_recall(spark, sf001, cells):
+    path = retrieval.product_index(spark, sf001, cells=cells)
     key = ["question_id", "rank", "Uniq_Id"]
     exact = retrieval.question_product_knn(spark, sf001).select(*key).toPandas()
-    found = retrieval.indexed_question_search(spark, sf001).select(*key).toPandas()
+    found = retrieval.indexed_question_search(spark, sf001, cells=cells).select(*key).toPandas()
     both = exact.merge(found, on=["question_id", "Uniq_Id"]).drop_duplicates(["question_id", "rank_x"])
-    assert retrieval.PROBES < cells
     assert len(both) / len(exact) >= 0.9
-    full = retrieval.indexed_question_search(spark, sf001, nprobe=cells).select(*key).toPandas()
+    stored = index_metadata(spark, path)["cells"]
+    probes = retrieval.question_probes(spark, path, None, 5)  # stored by the search, so no questions are needed
+    print(f"{probes} of {stored} cells, recall {len(both) / len(exact):.3f}")
+    assert 1 <= probes < stored
+    full = retrieval.indexed_question_search(spark, sf001, nprobe=stored, cells=cells).select(*key).toPandas()
     assert full.sort_values(key).values.tolist() == exact.sort_values(key).values.tolist()
 
 
