@@ -1,43 +1,46 @@
 """Streaming jobs over the raw tables' folder: intake, upsert, index sync, answers.
 
-Each call starts from a fresh checkpoint under the workspace, so it processes
-every file that has landed; a long-running deployment keeps one checkpoint
-and target per stream and re-runs the same functions on a schedule.
+Each job takes ``state``, the folder of its table and checkpoint.  Called again with the same
+one, it continues where it stopped and reads only files that have landed since.  Without it, a
+run starts anew and processes everything.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators.ivf import fit_centroids
+from shelfwise.operators.ivf import centroid_frame, fit_centroids, index_centroids
 from shelfwise.plans.retrieval import stored_items
 from shelfwise.plans.vectors import default_cells, latest_vectors, read_product_vectors
-from shelfwise.sources.tables import scratch_path
+from shelfwise.sources.tables import path_exists, scratch_path
 from shelfwise.streaming.jobs import answer_stream, land_questions, sync_index, upsert_catalogue
 
 QUESTION_FILES = "assistant_questions.parquet"
 CHANGE_FILES = "catalogue_changes.parquet"
 
 
-def question_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = scratch_path(spark, "streams/question_intake")
+def question_intake_stream(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    run = state or scratch_path(spark, "streams/question_intake")
     return land_questions(spark, data_dir, QUESTION_FILES, f"{run}/table", f"{run}/checkpoint")
 
 
-def catalogue_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = scratch_path(spark, "streams/catalogue_upsert")
+def catalogue_upsert_stream(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    run = state or scratch_path(spark, "streams/catalogue_upsert")
     return upsert_catalogue(spark, data_dir, CHANGE_FILES, f"{run}/table", f"{run}/checkpoint")
 
 
-def sync_vector_index(spark: SparkSession, data_dir: str, cells: int | None = None) -> DataFrame:
+def sync_vector_index(spark: SparkSession, data_dir: str, cells: int | None = None, state: str | None = None) -> DataFrame:
     """Fix centroids on the stored product vectors, then sync the change feed into the index."""
-    latest = latest_vectors(read_product_vectors(spark, data_dir))
-    centroids = fit_centroids(latest, "vector", cells or default_cells(latest.count()))
-    run = scratch_path(spark, "streams/index_sync")
+    run = state or scratch_path(spark, "streams/index_sync")
+    if not path_exists(spark, f"{run}/centroids/_SUCCESS"):
+        latest = latest_vectors(read_product_vectors(spark, data_dir))
+        fitted = fit_centroids(latest, "vector", cells or default_cells(latest.count()))
+        centroid_frame(spark, fitted).coalesce(1).write.mode("overwrite").parquet(f"{run}/centroids")
+    centroids = index_centroids(spark, run)
     return sync_index(spark, data_dir, CHANGE_FILES, centroids, f"{run}/index", f"{run}/checkpoint")
 
 
-def answer_questions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_questions_stream(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     items = stored_items(spark, data_dir)
-    run = scratch_path(spark, "streams/answers")
+    run = state or scratch_path(spark, "streams/answers")
     return answer_stream(spark, data_dir, QUESTION_FILES, items, f"{run}/answers", f"{run}/checkpoint")

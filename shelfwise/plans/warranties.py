@@ -13,7 +13,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from shelfwise.functions.filenames import is_accepted_name, product_id_from_name, relative_name
 from shelfwise.operators.docx import docx_text, join_paragraphs
 from shelfwise.plans.products import current_products, read_product_feed
-from shelfwise.sources.tables import append_table, ensure_table, read_table
+from shelfwise.sources.documents import folder_uri, read_documents
+from shelfwise.sources.tables import append_table, ensure_table, read_table, scratch_path, write_snapshot
 
 # Landing folder the warranty listing was taken from.
 WARRANTY_FOLDER = "file:/landing/warranty-docs/"
@@ -74,15 +75,21 @@ def extract_warranties(files: DataFrame, folder: str = WARRANTY_FOLDER) -> DataF
     return parsed_documents(accepted_files(files, folder))
 
 
+def readable_warranties(docs: DataFrame) -> DataFrame:
+    return docs.where("readable").select("product_id", join_paragraphs("paragraphs").alias("warranty_info"))
+
+
+def unreadable_files(docs: DataFrame) -> DataFrame:
+    return docs.where(~F.col("readable")).select("path", "product_id", "length")
+
+
 def warranty_rows(files: DataFrame, folder: str = WARRANTY_FOLDER) -> DataFrame:
     """``(product_id, warranty_info)`` for every accepted, readable warranty document."""
-    docs = extract_warranties(files, folder)
-    return docs.where("readable").select("product_id", join_paragraphs("paragraphs").alias("warranty_info"))
+    return readable_warranties(extract_warranties(files, folder))
 
 
 def bad_warranty_files(files: DataFrame, folder: str = WARRANTY_FOLDER) -> DataFrame:
-    docs = extract_warranties(files, folder)
-    return docs.where(~F.col("readable")).select("path", "product_id", "length")
+    return unreadable_files(extract_warranties(files, folder))
 
 
 def ingest_warranty_files(
@@ -90,17 +97,27 @@ def ingest_warranty_files(
     table: str = "warranty_info",
     quarantine: str = "warranty_quarantine",
     folder: str = WARRANTY_FOLDER,
-) -> int:
-    """Append readable warranties to ``table`` and bad files to ``quarantine``.
+) -> DataFrame:
+    """Append readable warranties to ``table`` and bad files to ``quarantine``; returns this load's warranties.
 
-    Both tables are created (typed and empty) when absent, so a load with no
-    accepted file still leaves a usable table.
+    Every file is parsed once and the outcome stored, from which both tables are filled.  They
+    are created (typed and empty) when absent, so a load with no accepted file still leaves
+    a usable table.
     """
     spark = files.sparkSession
     ensure_table(spark, table, WARRANTY_INFO_SCHEMA)
     ensure_table(spark, quarantine, QUARANTINE_SCHEMA)
-    append_table(bad_warranty_files(files, folder), quarantine)
-    return append_table(warranty_rows(files, folder), table)
+    docs = write_snapshot(extract_warranties(files, folder), scratch_path(spark, "parsed-warranties"))
+    rows = readable_warranties(docs)
+    append_table(unreadable_files(docs), quarantine)
+    append_table(rows, table)
+    return rows
+
+
+def ingest_warranty_folder(spark: SparkSession, uri: str, table: str = "warranty_info", quarantine: str = "warranty_quarantine") -> DataFrame:
+    """Ingest the warranty documents that lie in the folder ``uri``; files of other names are never opened."""
+    files = read_documents(spark, uri, "Warranty_*.docx")
+    return ingest_warranty_files(files, table, quarantine, folder_uri(spark, uri))
 
 
 def coverage(products: DataFrame, warranty_ids: DataFrame) -> DataFrame:
@@ -129,9 +146,7 @@ def attach_warranty(products: DataFrame, warranties: DataFrame, key: str = "uniq
 
 
 def ingest_warranty_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = read_warranty_files(spark, data_dir)
-    ingest_warranty_files(files)
-    return warranty_rows(files)
+    return ingest_warranty_files(read_warranty_files(spark, data_dir))
 
 
 def warranty_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:

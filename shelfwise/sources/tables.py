@@ -99,17 +99,23 @@ def log_load(spark: SparkSession, name: str, rows: int, log: str = "load_log") -
 def replace_table(df: DataFrame, name: str) -> DataFrame:
     """Replace the rows and schema of ``name`` and return a reader of the new table.
 
-    Each replacement is written to a fresh folder and the catalog entry is
-    then pointed at it, so a reader never sees a half-written table and the
-    replaced data may itself be an input of ``df``.
+    Each replacement is written to a fresh folder, so the replaced data may itself be an input
+    of ``df``.  When the columns stay the same, the catalog entry is pointed to that folder in one
+    step, and readers find the old table or the new one at any time.  With other columns the
+    entry is dropped and made anew.
     """
     spark = df.sparkSession
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
     path = f"{table_location(spark, name)}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    columns = [(f.name, f.dataType) for f in spark.read.parquet(path).schema]
+    if spark.catalog.tableExists(name) and [(f.name, f.dataType) for f in spark.table(name).schema] == columns:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 
 
