@@ -57,13 +57,14 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     tokenizer file; only misses are encoded, by the library the file belongs to, and
     appended.  Counts of another tokenizer version are never used.  Special strings in a
     text follow the library's default; nothing is added or cut off.  A null text counts
-    as empty.  Two jobs may append the same text at once, so counts are read distinct.
+    as empty.  An ``n_tokens`` that ``docs`` already has is replaced.  Two jobs may append the
+    same text at once, so counts are read distinct.
     """
     spark = docs.sparkSession
     ship_package(spark)
     version = tokenizer_digest(tokenizer)
     text = normalised(F.col("text"), tokenizer)
-    keyed = docs.withColumn("_content", F.sha2(text, 256))
+    keyed = docs.drop("n_tokens").withColumn("_content", F.sha2(text, 256))
     new = docs.select(F.sha2(text, 256).alias("content"), text.alias("text"))
     if path_exists(spark, cache):
         known = spark.read.schema(CACHE).parquet(cache).where(F.col("tokenizer") == version)

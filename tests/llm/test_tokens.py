@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.llm.packing import fullest_window, pack_documents, packed_sequences, window_plan
@@ -76,7 +77,7 @@ def test_counts_use_and_extend_the_cache(spark, docs, files, tmp_path):
         counted = {r.doc_id: r.n_tokens for r in count_tokens(docs.where("doc_id < 5"), files[name], cache).collect()}
         assert counted[1] == counted[2] == 0 and len(counted) == 5
         first = spark.read.parquet(cache).count()
-        again = {r.doc_id: r.n_tokens for r in count_tokens(docs, files[name], cache).collect()}
+        again = {r.doc_id: r.n_tokens for r in count_tokens(docs.withColumn("n_tokens", F.lit(-1)), files[name], cache).collect()}
         assert {i: again[i] for i in range(5)} == counted and again[7] == again[8]
         assert spark.read.parquet(cache).count() == spark.read.parquet(cache).select("content").distinct().count() > first
     assert again != counted
