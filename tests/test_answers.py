@@ -35,6 +35,7 @@ def test_generation_is_capped(spark):
     out = [r[0] for r in df.select(generate("prompt", Verbose(), 300)).collect()]
     assert [len(o.split()) for o in out[:2]] == [300, 300] and out[2] is None
     assert cap_tokens("a b c", 2) == "a b"
+    assert cap_tokens(" a\n b\n", 2) == " a\n b\n" and cap_tokens("a\nb c", 2) == "a\nb" and cap_tokens("a", 0) == ""
 
 
 def test_retrieval_passages_and_answers(spark, sf001):
