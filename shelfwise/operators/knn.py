@@ -41,8 +41,10 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from shelfwise.runtime import ship_package
 from shelfwise.sources.tables import scratch_path, write_snapshot
 
-QUERY_BLOCK = 2048
-ITEM_BLOCK = 16_384
+# Items travel once per query block and queries once per item block: for a given size of both, equal blocks travel least.
+QUERY_BLOCK = 8192
+ITEM_BLOCK = 8192
+_SMALLER = 4  # so many times smaller query blocks, as long as there are fewer blocks than tasks
 _MARGIN = 4e-6
 _QUERY_CHUNK = 128
 _PAIRS_AT_ONCE = 4096
@@ -200,7 +202,10 @@ def nearest_neighbours(
     def blocks(rows, size: int):
         return F.greatest(F.lit(1), F.ceil(rows / size)).cast("int")
 
-    query_blocks = q.groupBy("_primary").agg(blocks(F.count(F.lit(1)), query_block).alias("_nq"))
+    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    asked = F.count(F.lit(1))
+    nq = F.greatest(blocks(asked, query_block), F.least(blocks(asked * _SMALLER, query_block), F.lit(width)))
+    query_blocks = q.groupBy("_primary").agg(nq.alias("_nq"))
     q = q.join(write_snapshot(query_blocks, f"{path}/query_blocks"), "_primary")
     q = q.withColumn("_qb", F.pmod(F.xxhash64("_qk"), F.col("_nq")).cast("int")).drop("_nq")
 
@@ -231,7 +236,6 @@ def nearest_neighbours(
     # Vectors shrink well when shuffled, so adaptive execution would take the blocks for small
     # and hand many to one task; an explicit partition count keeps them apart.
     keys = ["_primary", "_qb", "_ib"]
-    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     left, right = (side.repartition(width, *keys).groupBy(*keys) for side in (qb, ib))
     local = left.cogroup(right).applyInArrow(run, schema=out_schema)
 
