@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.sources.tables import scratch_path, write_snapshot
+
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEVELS = ("suffix", "domain", "host")
 
@@ -62,7 +64,9 @@ def host_reputation(outcomes: DataFrame, long_suffixes: list[str] = [], sureness
         F.count("bad").alias("pages"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad_pages")
     )
     table = table.select(*[c.alias(n) for n, c in domain_levels(F.col("host"), long_suffixes).items()], "pages", "bad_pages")
-    levels = {"host": table}
+    # Each level is read several times: for the one above, for its strength and for its shares.
+    stored = lambda df: write_snapshot(df, scratch_path(outcomes.sparkSession, "host-reputation"))
+    levels = {"host": stored(table)}
     for finer, level in (("host", "domain"), ("domain", "suffix")):
         keys = LEVELS[: LEVELS.index(level) + 1]
         levels[level] = levels[finer].groupBy(*keys).agg(F.sum("pages").alias("pages"), F.sum("bad_pages").alias("bad_pages"))
@@ -83,7 +87,8 @@ def host_reputation(outcomes: DataFrame, long_suffixes: list[str] = [], sureness
         counts = counts.join(F.broadcast(strength))  # one row
         a, total = k + m * F.col("strength"), n + F.col("strength")
         counts = counts.withColumn("share", a / total).withColumn("_sd", F.sqrt(a * (total - a) / (total * total * (total + 1))))
-        above = counts.select(*LEVELS[: LEVELS.index(level) + 1], F.col("share").alias("prior"))
+        if level != LEVELS[-1]:
+            above = stored(counts.select(*LEVELS[: LEVELS.index(level) + 1], F.col("share").alias("prior")))
     return counts.select("host", "pages", "bad_pages", "share", F.greatest(F.col("share") - sureness * F.col("_sd"), F.lit(0.0)).alias("bound"))
 
 
