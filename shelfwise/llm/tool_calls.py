@@ -78,39 +78,61 @@ def argument_errors(arguments: Column, schema: Column) -> Column:
     )
 
 
+def _first_of_ids(rows: DataFrame, content: list[str], count: str) -> DataFrame:
+    """Different rows with their ``count``; ``first`` marks the smallest of each id, and no row without an id."""
+    spark = rows.sparkSession
+    rows = write_snapshot(rows.groupBy(*KEYS, *content).agg(F.count("*").alias(count)), scratch_path(spark, "tool-calls"))
+    known = rows.where(F.col("conv_id").isNotNull() & F.col("call_id").isNotNull())
+    first = known.groupBy(*KEYS).agg(F.min(F.struct(*content)).alias("_c")).select(*[F.col(k).alias(f"_{k}") for k in KEYS], "_c")
+    first = first.select(*[f"_{k}" for k in KEYS], *[F.col(f"_c.{c}").alias(f"_{c}") for c in content], F.lit(True).alias("first"))
+    # Joined on the content too, so that the rows of a much repeated id lie in many tasks.
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in KEYS + content])
+    marked = rows.join(first, same, "left").select(*KEYS, *content, count, F.coalesce("first", F.lit(False)).alias("first"))
+    return write_snapshot(marked, scratch_path(spark, "tool-calls"))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per call or result id of a conversation.
+    """Every call with its result, and every call and result left without the other.
 
     ``calls``: conv_id, call_id, tool, arguments (JSON text) and depends_on (call ids).
     ``results``: conv_id, call_id, content.  ``schemas``: tool, parameter, type, required.
 
     Returned: conv_id, call_id, level (reading a conversation by level, then call_id, puts
-    every call behind those it needs), status (``linked``, ``no result`` or ``no call``), errors (of the
-    arguments) and message, the call with its result as canonical JSON: sorted names, no
-    spaces, numbers in shortest form.  Arguments that are no JSON object are null there.
-
-    Repeated ids: the smallest call and the smallest result count, and n_calls and n_results tell how
-    many there were.  Rows with a null conv_id or call_id cannot be linked and are left out.
+    every call behind those it needs), status, errors (of the arguments) and message, the call with
+    its result as canonical JSON: sorted names, no spaces, numbers in shortest form.  Arguments that
+    are no JSON object are null there.  Texts are kept whole, however long.
+
+    Status is ``linked``, ``no result`` or ``no call``.  Equal rows are merged; n_calls and n_results
+    tell how many there were, and add up to all rows.  Where different calls or results share
+    an id, the smallest is linked and the others follow alone as ``repeated id``.  Rows with a null conv_id
+    or call_id are ``no id``.  Neither has a level.
     """
-    known = lambda df: df.where(F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()).groupBy(*KEYS)
-    one = known(calls).agg(F.min(F.struct("tool", "arguments", "depends_on")).alias("c"), F.count("*").alias("n_calls"))
-    one = write_snapshot(one.select(*KEYS, "n_calls", "c.*"), scratch_path(calls.sparkSession, "tool-calls"))
-    answers = known(results).agg(F.min("content").alias("result"), F.count("*").alias("n_results"))
+    calls = _first_of_ids(calls, ["tool", "arguments", "depends_on"], "n_calls")
+    answers = _first_of_ids(results, ["content"], "n_results").withColumnRenamed("content", "result")
     rules = schemas.groupBy("tool", "parameter").agg(F.min(F.struct("type", "required")).alias("rule"))
     rules = rules.where("tool is not null and parameter is not null").groupBy("tool")
     rules = rules.agg(F.map_from_entries(F.collect_list(F.struct("parameter", "rule"))).alias("schema"))
 
-    checked = one.join(call_levels(one), KEYS).join(rules, "tool", "left")
+    linkable = calls.where("first")
+    levelled = linkable.join(call_levels(linkable), KEYS).unionByName(calls.where("not first"), allowMissingColumns=True)
     parsed = F.try_parse_json("arguments")
     given = F.try_variant_get(parsed, "$", OBJECT)
-    checked = checked.select(
-        *KEYS, "n_calls", "tool", "level",
+    checked = levelled.join(rules, "tool", "left").select(
+        *KEYS, "n_calls", "tool", "level", "first",
         F.when(given.isNotNull(), F.to_json(parsed)).alias("arguments"),
         argument_errors(given, F.col("schema")).alias("errors"),
     )
-    linked = checked.join(answers.hint("shuffle_hash"), KEYS, "full")
+    rows = checked.where("first").join(answers.where("first").drop("first").hint("shuffle_hash"), KEYS, "full")
+    for alone in (checked, answers):
+        rows = rows.unionByName(alone.where("not first"), allowMissingColumns=True)
     rest = F.to_json(F.struct(F.col("call_id").alias("id"), F.col("tool").alias("name"), "result"), {"ignoreNullFields": "false"})
     message = F.concat(F.lit('{"arguments":'), F.coalesce("arguments", F.lit("null")), F.lit(","), F.substring(rest, 2, 2**31 - 1))
-    status = F.when(F.col("n_calls").isNull(), "no call").when(F.col("n_results").isNull(), "no result").otherwise("linked")
+    status = (
+        F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), "no id")
+        .when(~F.col("first"), "repeated id")
+        .when(F.col("n_calls").isNull(), "no call")
+        .when(F.col("n_results").isNull(), "no result")
+        .otherwise("linked")
+    )
     count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
-    return linked.select(*KEYS, "level", status.alias("status"), "errors", count("n_calls"), count("n_results"), message.alias("message"))
+    return rows.select(*KEYS, "level", status.alias("status"), "errors", count("n_calls"), count("n_results"), message.alias("message"))

@@ -75,18 +75,26 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (1, "b", "f", '{"n":"x","z":1}', ["a", "a"]),
         (1, "a", "f", "[1]", None),
         (1, "a", "f", "[1]", None),
+        (1, "a", "f", "{}", None),
         (2, "a", "g", "{}", ["b"]),
         (2, "b", "f", "{", ["a"]),
         (None, "a", "f", "{}", None),
     ]
-    results = [(1, "a", "one"), (1, "a", "two"), (1, "c", 'say "hi"'), (3, "a", "lost"), (1, None, "x")]
+    results = [(1, "a", "one"), (1, "a", "two"), (1, "c", 'say "hi"'), (3, "a", "lost"), (1, None, "x"), (1, None, "x")]
     schemas = [("f", "n", "number", True), ("f", "a", "object", False), ("f", None, "string", False)]
     found = link_tool_calls(
         spark.createDataFrame(calls, "conv_id long, call_id string, tool string, arguments string, depends_on array<string>"),
         spark.createDataFrame(results, "conv_id long, call_id string, content string"),
         spark.createDataFrame(schemas, "tool string, parameter string, type string, required boolean"),
     )
-    rows = {(r.conv_id, r.call_id): r for r in found.collect()}
+    found = found.collect()
+    alone = [(r.conv_id, r.call_id, r.status, r.level, r.n_calls, r.n_results, json.loads(r.message)["result"]) for r in found if r.status.endswith(" id")]
+    assert sorted(alone, key=str) == [
+        (1, "a", "repeated id", None, 0, 1, "two"), (1, "a", "repeated id", None, 1, 0, None),
+        (1, None, "no id", None, 0, 2, "x"), (None, "a", "no id", None, 1, 0, None),
+    ]
+    assert (sum(r.n_calls for r in found), sum(r.n_results for r in found)) == (len(calls), len(results))
+    rows = {(r.conv_id, r.call_id): r for r in found if not r.status.endswith(" id")}
     assert {k: (r.level, r.status, r.errors) for k, r in rows.items()} == {
         (1, "a"): (0, "linked", ["arguments are not an object"]),
         (1, "b"): (1, "no result", ["n is not of type number", "z is not a parameter"]),
@@ -95,7 +103,7 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (2, "b"): (None, "no result", ["arguments are not an object"]),
         (3, "a"): (None, "no call", None),
     }
-    assert (rows[1, "a"].n_calls, rows[1, "a"].n_results) == (2, 2)
+    assert (rows[1, "a"].n_calls, rows[1, "a"].n_results) == (2, 1)
     assert rows[1, "c"].message == '{"arguments":{"a":{"b":"é","y":2},"n":1},"id":"c","name":"f","result":"say \\"hi\\""}'
     assert json.loads(rows[1, "a"].message) == {"arguments": None, "id": "a", "name": "f", "result": "one"}
 
