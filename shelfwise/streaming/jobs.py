@@ -27,7 +27,7 @@ from shelfwise.operators.ivf import nearest_cell
 from shelfwise.plans.catalogue import STATE_COLUMNS, latest_versions
 from shelfwise.sources.keyed import KeyedTable
 from shelfwise.sources.tables import scratch_path, write_snapshot
-from shelfwise.streaming.common import file_stream, run_available
+from shelfwise.streaming.common import file_stream, log_path, run_available
 
 DIMENSION = 1024
 
@@ -75,7 +75,7 @@ def land_questions(
 
 
 def _schema_of(spark: SparkSession, folder: str, glob: str) -> StructType:
-    return spark.read.option("pathGlobFilter", glob).parquet(folder).schema
+    return spark.read.parquet(log_path(folder, glob)).schema
 
 
 # ---------------------------------------------------------------- catalogue upsert

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from shelfwise.operators.ivf import fit_centroids, nearest_cell
-from shelfwise.plans import catalogue, vectors
+from shelfwise.plans import catalogue, streams, vectors
 from shelfwise.sources.tables import local_path, scratch_path
 from shelfwise.streaming.jobs import land_questions, sync_index, upsert_catalogue
 
@@ -67,3 +67,11 @@ def test_question_intake_collapses_copies_across_batches(spark, sf001, tmp_path)
     again = land_questions(spark, landing, "log-*.parquet", f"{run}/t", f"{run}/c")
     assert again.count() == table.count()
     assert local_path("file:/x") == "/x"
+
+
+def test_upsert_reads_a_change_feed_that_is_a_folder(spark, sf001, tmp_path):
+    changes = spark.read.parquet(os.path.join(sf001, "catalogue_changes.parquet")).limit(200)
+    changes.repartition(3).write.parquet(str(tmp_path / "catalogue_changes.parquet"))
+    expected = catalogue.latest_catalogue_state(spark, str(tmp_path))
+    found = streams.catalogue_upsert_stream(spark, str(tmp_path)).select(*expected.columns)
+    assert 0 < found.count() == expected.count() and found.exceptAll(expected).count() == 0
