@@ -75,3 +75,11 @@ def test_upsert_reads_a_change_feed_that_is_a_folder(spark, sf001, tmp_path):
     expected = catalogue.latest_catalogue_state(spark, str(tmp_path))
     found = streams.catalogue_upsert_stream(spark, str(tmp_path)).select(*expected.columns)
     assert 0 < found.count() == expected.count() and found.exceptAll(expected).count() == 0
+
+
+def test_intake_reads_a_question_log_that_is_a_folder(spark, tmp_path):
+    # Made-up questions; the second is delivered twice.
+    log = spark.createDataFrame([(1, "Any soap?"), (2, "Any tea?"), (2, "Any tea?"), (3, None)], "question_id long, input string")
+    log.repartition(2).write.parquet(str(tmp_path / "assistant_questions.parquet"))
+    landed = streams.question_intake_stream(spark, str(tmp_path))
+    assert sorted(map(tuple, landed.collect())) == [(1, "Any soap?"), (2, "Any tea?"), (3, None)]
