@@ -83,3 +83,11 @@ def test_intake_reads_a_question_log_that_is_a_folder(spark, tmp_path):
     log.repartition(2).write.parquet(str(tmp_path / "assistant_questions.parquet"))
     landed = streams.question_intake_stream(spark, str(tmp_path))
     assert sorted(map(tuple, landed.collect())) == [(1, "Any soap?"), (2, "Any tea?"), (3, None)]
+
+
+def test_index_sync_reads_a_change_feed_that_is_a_folder(spark, sf001, tmp_path):
+    for table in ("catalogue_changes", "product_vectors"):
+        spark.read.parquet(os.path.join(sf001, f"{table}.parquet")).limit(60).repartition(2).write.parquet(str(tmp_path / f"{table}.parquet"))
+    state = catalogue.latest_catalogue_state(spark, str(tmp_path)).where("size(embedding) = 1024").select("uniqid", "version")
+    synced = streams.sync_vector_index(spark, str(tmp_path), cells=2).select("uniqid", "version")
+    assert 0 < synced.count() == state.count() and synced.exceptAll(state).count() == 0
