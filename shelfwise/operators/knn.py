@@ -18,10 +18,15 @@ sub-blocks (Spark applies a group limit before its shuffle).
 
 Distances are Euclidean, computed in double from the stored floats.  Ranking
 orders by distance rounded to 6 decimals, then by the tie key ascending.  One
-matrix product preselects candidates (with a margin), and every kept
-candidate's distance is recomputed exactly from the element differences, a
+matrix product in single precision preselects candidates (with a margin for its errors), and
+every kept candidate's distance is recomputed exactly from the element differences, a
 bounded number of pairs at a time however many items tie.
 
+Queries are often few, or vary in far fewer directions than they have values.  A query that lies
+within such directions is as far from an item as their coordinates there and the rest of the item
+say, so both travel and are compared by these few numbers.  This holds for any item; queries
+outside the directions, which a sample may miss, are compared by their whole vectors.
+
 Queries are written once, as they usually come out of a model call.  Items are
 read in place, several times: callers store items that are costly to compute.
 The count tables (a row per cell or block) are written too, so Spark knows
@@ -31,12 +36,13 @@ their true size when it chooses how to join them.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from shelfwise.runtime import ship_package
 from shelfwise.sources.tables import scratch_path, write_snapshot
@@ -44,35 +50,77 @@ from shelfwise.sources.tables import scratch_path, write_snapshot
 # Items travel once per query block and queries once per item block: for a given size of both, equal blocks travel least.
 QUERY_BLOCK = 8192
 ITEM_BLOCK = 8192
-_SMALLER = 4  # so many times smaller query blocks, as long as there are fewer blocks than tasks
-_MARGIN = 4e-6
+_SMALLER = 4  # so many times smaller query blocks, as long as there are fewer blocks than cores
+_LARGER = 4  # so many times larger blocks of vectors that were cut to a few coordinates
+_SAMPLED = 600  # queries that tell in which directions queries vary
+_OUTSIDE = 1e-9  # share of a vector's length that rounding may leave outside its directions
+_MARGIN = 2e-6
 _QUERY_CHUNK = 128
 _PAIRS_AT_ONCE = 4096
 
 
 def matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """A column of equally long float arrays as a matrix of doubles."""
+    """A column of equally long arrays as a matrix of the type they are stored in."""
     values = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
+    return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+
+
+def _squares(X: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", X, X, dtype=np.float64)
+
+
+def ordering(X: np.ndarray) -> tuple[np.ndarray, float]:
+    """Rows (-x, |x|²/2), whose product with (q, 1) orders the rows x by distance from q, and the greatest |x|."""
+    half = _squares(X) / 2
+    usable = np.isfinite(half)
+    largest = half[usable].max(initial=0.0)
+    # Squares of larger numbers do not fit single precision.
+    rows = np.empty((len(X), X.shape[1] + 1), np.float32 if largest < 1e30 else np.float64)
+    np.negative(X, out=rows[:, :-1], casting="same_kind")
+    rows[:, -1] = half
+    rows[~usable] = [0.0] * X.shape[1] + [np.inf]
+    return rows, float(np.sqrt(2 * largest))
 
 
-def near_pairs(Q: np.ndarray, X: np.ndarray, k: int, barred: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+def _kth_at_most(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row a value that at least ``k`` of its scores do not exceed, near the least such value."""
+    width = max(512, 8 * k)
+    if scores.shape[1] >= 2 * width:
+        least = scores[:, :width].copy()
+        for start in range(width, scores.shape[1] - width + 1, width):
+            np.minimum(least, scores[:, start : start + width], out=least)
+        scores = least
+    k = min(k, scores.shape[1])
+    return np.partition(scores, k - 1, axis=1)[:, k - 1]
+
+
+def near_pairs(
+    Q: np.ndarray, X: np.ndarray, k: int, barred: np.ndarray | None = None, ordered: tuple[np.ndarray, float] | None = None
+) -> tuple[np.ndarray, ...]:
     """(row of Q, row of X, exact distance) of all pairs that may be among a row's ``k`` nearest.
 
-    ``barred`` marks pairs that do not count.
+    ``barred`` marks pairs that do not count; ``ordered`` is ``ordering(X)``, for callers that compare X repeatedly.
     """
-    d2 = np.einsum("ij,ij->i", Q, Q)[:, None] + np.einsum("ij,ij->i", X, X)[None, :] - 2.0 * (Q @ X.T)
-    dist = np.sqrt(np.maximum(d2, 0.0, out=d2), out=d2)
+    rows, longest = ordered or ordering(X)
+    length = np.sqrt(_squares(Q))
+    usable = np.isfinite(length)
+    if length[usable].max(initial=0.0) > 1e15:
+        rows = rows.astype(np.float64)
+    asked = np.ones((len(Q), Q.shape[1] + 1), rows.dtype)
+    asked[:, :-1] = np.where(usable[:, None], Q, 0)
+    scores = asked @ rows.T
     if barred is not None:
-        dist[barred] = np.inf
-    kth = np.partition(dist, min(k, len(X)) - 1, axis=1)[:, min(k, len(X)) - 1]
-    rows, cols = np.nonzero((dist <= kth[:, None] + _MARGIN) & np.isfinite(dist))
-    exact = np.empty(len(rows))
-    for start in range(0, len(rows), _PAIRS_AT_ONCE):
+        scores[barred] = np.inf
+    reach = np.where(usable, length, 0) + longest
+    errors = (Q.shape[1] + 8) * np.finfo(np.float32).eps * reach
+    limit = _kth_at_most(scores, k) + (errors + _MARGIN) * reach + _MARGIN**2
+    limit = np.where(usable, np.minimum(limit, np.finfo(rows.dtype).max), -np.inf).astype(rows.dtype)
+    row, col = np.divmod(np.flatnonzero(scores <= limit[:, None]), len(X))
+    exact = np.empty(len(row))
+    for start in range(0, len(row), _PAIRS_AT_ONCE):
         some = slice(start, start + _PAIRS_AT_ONCE)
-        apart = Q[rows[some]] - X[cols[some]]
-        exact[some] = np.sqrt(np.einsum("ij,ij->i", apart, apart))
-    return rows, cols, exact
+        exact[some] = np.sqrt(_squares(Q[row[some]].astype(np.float64) - X[col[some]]))
+    return row, col, exact
 
 
 def first_of_each(rows: np.ndarray, k: int) -> np.ndarray:
@@ -101,6 +149,7 @@ def _block_topk(k: int, exclude_self: bool, differ: bool, below: bool, schema: p
         cell, probed = _numbered(column(items, "_cell"), probes.flatten())
         open_cells = np.zeros((len(Q), max(cell.max(), probed.max()) + 1), bool)
         open_cells[np.repeat(np.arange(len(Q)), pc.list_value_length(probes).to_numpy()), probed] = True
+        all_open = open_cells[:, np.unique(cell)].all()
         unequal = []
         if exclude_self:
             unequal.append(_numbered(column(queries, "_qk"), column(items, "_ik")))
@@ -108,15 +157,15 @@ def _block_topk(k: int, exclude_self: bool, differ: bool, below: bool, schema: p
             unequal.append(_numbered(column(queries, "_qd"), column(items, "_id")))
         if below:
             limits, sizes = (table[c].to_numpy() for table, c in ((queries, "_limit"), (items, "_below")))
-        found = []
+        found, ordered = [], ordering(X)
         for start in range(0, len(Q), _QUERY_CHUNK):
             some = slice(start, start + _QUERY_CHUNK)
-            barred = ~open_cells[some][:, cell]
+            barred = np.zeros((len(Q[some]), len(X)), bool) if all_open else ~open_cells[some][:, cell]
             for mine, theirs in unequal:
                 barred |= mine[some, None] == theirs[None, :]
             if below:
                 barred |= ~(sizes[None, :] < limits[some, None])
-            row, item, distance = near_pairs(Q[some], X, k, barred)
+            row, item, distance = near_pairs(Q[some], X, k, barred if barred.any() else None, ordered)
             order = np.lexsort((tie[item], np.round(distance, 6), row))
             order = order[first_of_each(row[order], k)]
             found.append((row[order] + start, item[order], distance[order]))
@@ -128,6 +177,70 @@ def _block_topk(k: int, exclude_self: bool, differ: bool, below: bool, schema: p
     return run
 
 
+def few_directions(vectors: DataFrame, column: str) -> np.ndarray | None:
+    """Orthonormal columns that span a sample of the vectors, if a quarter of their length or fewer suffice."""
+    rows = vectors.where(F.col(column).isNotNull()).select(column).take(_SAMPLED)
+    if not rows or len(rows[0][0]) < 64:
+        return None
+    X = np.array([r[0] for r in rows], np.float64)
+    _, sizes, directions = np.linalg.svd(X[np.isfinite(X).all(axis=1)], full_matrices=False)
+    count = int((sizes > _OUTSIDE * sizes.max(initial=0.0)).sum())
+    return directions[:count].T.copy() if 0 < count <= X.shape[1] // 4 else None
+
+
+def coordinates(vector: str, directions: np.ndarray):
+    """Column: each vector's coordinates in ``directions``, then the length of what lies outside them."""
+
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def _coordinates(v: pd.Series) -> pd.Series:
+        out = []
+        for start in range(0, len(v), 1024):
+            X = np.stack(v.iloc[start : start + 1024].to_numpy()).astype(np.float64)
+            short = X @ directions
+            outside = np.sqrt(_squares(X - short @ directions.T))
+            outside[outside <= _OUTSIDE * np.sqrt(_squares(X))] = 0.0
+            out += list(np.column_stack([short, outside]))
+        return pd.Series(out, dtype=object)
+
+    return _coordinates(F.col(vector))
+
+
+def _blocks(q: DataFrame, it: DataFrame, path: str, query_block: int, item_block: int, by_cell: bool):
+    """Queries and items, each grouped by the pair of blocks in which they meet."""
+    spark = q.sparkSession
+    q = q.withColumn("_primary", F.col("_probes")[0] if by_cell else F.lit(0))
+
+    def blocks(rows, size: int):
+        return F.greatest(F.lit(1), F.ceil(rows / size)).cast("int")
+
+    cores = spark.sparkContext.defaultParallelism
+    asked = F.count(F.lit(1))
+    nq = F.greatest(blocks(asked, query_block), F.least(blocks(asked * _SMALLER, query_block), F.lit(cores)))
+    query_blocks = q.groupBy("_primary").agg(nq.alias("_nq"))
+    q = q.join(write_snapshot(query_blocks, f"{path}/query_blocks"), "_primary")
+    q = q.withColumn("_qb", F.pmod(F.xxhash64("_qk"), F.col("_nq")).cast("int")).drop("_nq")
+
+    # The cells each query block needs, and into how many sub-blocks their items are cut.
+    sizes = it.groupBy("_cell").agg(F.count(F.lit(1)).alias("_size"))
+    needed = q.select("_primary", "_qb", F.explode("_probes").alias("_cell")).distinct().join(sizes, "_cell")
+    needed = needed.groupBy("_primary", "_qb").agg(
+        blocks(F.sum("_size"), item_block).alias("_ni"), F.collect_list("_cell").alias("_cells")
+    )
+    needed = write_snapshot(needed, f"{path}/needed")
+
+    qb = q.join(needed.drop("_cells"), ["_primary", "_qb"]).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("_ni") - 1)).alias("_ib")
+    ).drop("_ni")
+    ib = it.join(needed.withColumn("_cell", F.explode("_cells")).drop("_cells"), "_cell").select(
+        "*", F.pmod(F.xxhash64("_ik", "_tie"), F.col("_ni")).cast("int").alias("_ib")
+    ).drop("_ni")
+    # Vectors shrink well when shuffled, so adaptive execution would take the blocks for small
+    # and hand many to one task; an explicit partition count keeps them apart.
+    width = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keys = ["_primary", "_qb", "_ib"]
+    return tuple(side.repartition(width, *keys).groupBy(*keys) for side in (qb, ib))
+
+
 def nearest_neighbours(
     queries: DataFrame,
     items: DataFrame,
@@ -147,6 +260,7 @@ def nearest_neighbours(
     tie_key: str | None = None,
     query_block: int = QUERY_BLOCK,
     item_block: int = ITEM_BLOCK,
+    by_cell: bool = True,
 ) -> DataFrame:
     """Top ``k`` items per query: ``(query_key, rank, item_key, distance, *item_columns)``.
 
@@ -157,6 +271,7 @@ def nearest_neighbours(
     * ``differ=(q_col, i_col)``: only pairs whose values differ (NULL-free).
     * ``below=(q_col, i_col)``: only items whose number is below the query's (NULL-free).
     * ``tie_key``: item column ordering equal rounded distances (default the key).
+    * ``by_cell=False``: block queries without regard to cells, for queries that probe most of them.
 
     Rows with a NULL vector are left out on both sides.  Vector lengths must
     agree; that is checked where vectors are validated, not here.
@@ -196,34 +311,8 @@ def nearest_neighbours(
     # Filtering only after the snapshot keeps the optimizer from evaluating model calls early.
     path = scratch_path(spark, "knn")
     q = write_snapshot(q, f"{path}/queries").where(F.col("_qv").isNotNull() & (F.size("_probes") > 0))
-    q = q.withColumn("_primary", F.col("_probes")[0])
     it = it.where(F.col("_iv").isNotNull())
 
-    def blocks(rows, size: int):
-        return F.greatest(F.lit(1), F.ceil(rows / size)).cast("int")
-
-    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    asked = F.count(F.lit(1))
-    nq = F.greatest(blocks(asked, query_block), F.least(blocks(asked * _SMALLER, query_block), F.lit(width)))
-    query_blocks = q.groupBy("_primary").agg(nq.alias("_nq"))
-    q = q.join(write_snapshot(query_blocks, f"{path}/query_blocks"), "_primary")
-    q = q.withColumn("_qb", F.pmod(F.xxhash64("_qk"), F.col("_nq")).cast("int")).drop("_nq")
-
-    # The cells each query block needs, and into how many sub-blocks their items are cut.
-    sizes = it.groupBy("_cell").agg(F.count(F.lit(1)).alias("_size"))
-    needed = q.select("_primary", "_qb", F.explode("_probes").alias("_cell")).distinct().join(sizes, "_cell")
-    needed = needed.groupBy("_primary", "_qb").agg(
-        blocks(F.sum("_size"), item_block).alias("_ni"), F.collect_list("_cell").alias("_cells")
-    )
-    needed = write_snapshot(needed, f"{path}/needed")
-
-    qb = q.join(needed.drop("_cells"), ["_primary", "_qb"]).select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("_ni") - 1)).alias("_ib")
-    ).drop("_ni")
-    ib = it.join(needed.withColumn("_cell", F.explode("_cells")).drop("_cells"), "_cell").select(
-        "*", F.pmod(F.xxhash64("_ik", "_tie"), F.col("_ni")).cast("int").alias("_ib")
-    ).drop("_ni")
-
     out_fields = [
         StructField("_qk", q_types[query_key]),
         StructField("_ik", i_types[item_key]),
@@ -233,11 +322,23 @@ def nearest_neighbours(
     ]
     out_schema = StructType(out_fields)
     run = _block_topk(k, exclude_self, differ is not None, below is not None, to_arrow_schema(out_schema))
-    # Vectors shrink well when shuffled, so adaptive execution would take the blocks for small
-    # and hand many to one task; an explicit partition count keeps them apart.
-    keys = ["_primary", "_qb", "_ib"]
-    left, right = (side.repartition(width, *keys).groupBy(*keys) for side in (qb, ib))
-    local = left.cogroup(right).applyInArrow(run, schema=out_schema)
+
+    def compared(asked: DataFrame, among: DataFrame, label: str, larger: int = 1) -> DataFrame:
+        pair = _blocks(asked, among, f"{path}/{label}", query_block * larger, item_block * larger, by_cell)
+        return pair[0].cogroup(pair[1]).applyInArrow(run, schema=out_schema)
+
+    directions = few_directions(q, "_qv")
+    if directions is None:
+        local = compared(q, it, "whole")
+    else:
+        short = q.withColumn("_short", coordinates("_qv", directions))
+        short = short.withColumn("_qv", F.when(F.element_at("_short", -1) != 0, F.col("_qv")))
+        short = write_snapshot(short, f"{path}/short_queries")
+        few = write_snapshot(it.withColumn("_iv", coordinates("_iv", directions)), f"{path}/short_items")
+        local = compared(short.where("_qv is null").withColumn("_qv", F.col("_short")).drop("_short"), few, "short", _LARGER)
+        outside = short.where("_qv is not null").drop("_short")
+        if not outside.isEmpty():
+            local = local.unionByName(compared(outside, it, "whole"))
 
     order = Window.partitionBy("_qk").orderBy(F.round("distance", 6), F.col("_tie"))
     ranked = local.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

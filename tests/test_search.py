@@ -11,7 +11,7 @@ from shelfwise.operators.ivf import (
     search_index,
     validate_index_input,
 )
-from shelfwise.operators.knn import nearest_neighbours
+from shelfwise.operators.knn import few_directions, nearest_neighbours
 from shelfwise.plans import retrieval, vectors
 from shelfwise.sources.tables import scratch_path
 
@@ -180,3 +180,22 @@ def test_search_index_on_stored_layout(spark, vectors_small):
     got = search_index(spark, path, q, 3, query_key="q", query_vector="v", nprobe=4).orderBy("q", "rank").collect()
     want = brute_force(queries, [(k, v) for k, v in items if v is not None], 3)
     assert [(r.q, r.rank, r.k) for r in got] == [(a, b, c) for a, b, c, _ in sorted(want)]
+
+
+def test_queries_in_few_directions_and_outside_them_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    directions = rng.normal(size=(6, 128))
+    # 700 queries vary in six directions; the last, which a sample of the first misses, do not.
+    within = (rng.normal(size=(700, 6)) @ directions).tolist()
+    queries = [(f"q{j:03d}", v) for j, v in enumerate(within + rng.normal(size=(9, 128)).tolist())]
+    items = [(f"i{j:03d}", v) for j, v in enumerate(within[:40] + rng.normal(size=(200, 128)).tolist())]
+    frame = lambda rows, key: spark.createDataFrame(rows, f"{key} string, v array<double>").coalesce(1)
+    assert few_directions(frame(queries, "q"), "v").shape == (128, 6)
+    got = nearest_neighbours(frame(queries, "q"), frame(items, "i"), 3, query_key="q", query_vector="v", item_key="i", item_vector="v")
+    Q, X = (np.array([v for _, v in rows]) for rows in (queries, items))
+    true = np.sqrt(((Q[:, None, :] - X[None]) ** 2).sum(-1))
+    found = {(r.q, r.rank): (r.i, r.distance) for r in got.collect()}
+    assert len(found) == 3 * len(queries)
+    for row, (q, _) in enumerate(queries):
+        for rank, item in enumerate(np.argsort(true[row])[:3], 1):
+            assert found[q, rank][0] == items[item][0] and abs(found[q, rank][1] - true[row, item]) < 1e-6
