@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from shelfwise.operators.embedding import DEFAULT_EMBEDDER, embed
-from shelfwise.operators.ivf import fit_centroids, nearest_cell
+from shelfwise.operators.ivf import fit_cells, nearest_cell
 from shelfwise.plans.products import current_products, export_date, read_product_feed
 from shelfwise.plans.retrieval import EMBEDDED_COLUMNS, FINAL_COLUMNS, RENAMES, VECTOR, attach_warranties, final_table, search_items
 from shelfwise.plans.vectors import default_cells
@@ -111,7 +111,7 @@ def sync_product_final_index(spark: SparkSession, data_dir: str) -> DataFrame:
     for date in dates:
         refresh_product_final(final, _products_until(feed, date), warranties)
         if centroids is None and not (items := search_items(final.read())).isEmpty():
-            centroids = fit_centroids(items, VECTOR, default_cells(items.count()))
+            centroids = fit_cells(items, VECTOR, default_cells(items.count()))
             sync_index(final, index, centroids)
     if centroids is not None:
         sync_index(final, index, centroids)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators.ivf import centroid_frame, fit_centroids, index_centroids
+from shelfwise.operators.ivf import centroid_frame, fit_cells, index_centroids
 from shelfwise.plans.retrieval import stored_items
 from shelfwise.plans.vectors import default_cells, latest_vectors, read_product_vectors
 from shelfwise.sources.tables import path_exists, scratch_path
@@ -34,7 +34,7 @@ def sync_vector_index(spark: SparkSession, data_dir: str, cells: int | None = No
     run = state or scratch_path(spark, "streams/index_sync")
     if not path_exists(spark, f"{run}/centroids/_SUCCESS"):
         latest = latest_vectors(read_product_vectors(spark, data_dir))
-        fitted = fit_centroids(latest, "vector", cells or default_cells(latest.count()))
+        fitted = fit_cells(latest, "vector", cells or default_cells(latest.count()))
         centroid_frame(spark, fitted).coalesce(1).write.mode("overwrite").parquet(f"{run}/centroids")
     centroids = index_centroids(spark, run)
     return sync_index(spark, data_dir, CHANGE_FILES, centroids, f"{run}/index", f"{run}/checkpoint")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.ivf import (
     InvalidVectors,
     build_index,
+    fit_cells,
     index_metadata,
     nearest_cell,
     refine_to_fixed_point,
@@ -199,3 +200,12 @@ def test_queries_in_few_directions_and_outside_them_equal_brute_force(spark):
     for row, (q, _) in enumerate(queries):
         for rank, item in enumerate(np.argsort(true[row])[:3], 1):
             assert found[q, rank][0] == items[item][0] and abs(found[q, rank][1] - true[row, item]) < 1e-6
+
+
+def test_cells_are_fitted_to_a_bounded_sample(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr("shelfwise.operators.ivf.fit_centroids", lambda df, *_, **__: fitted.append(df.count()))
+    vectors = spark.range(3000).select(F.array(F.col("id").cast("float")).alias("v"))
+    fit_cells(vectors, "v", 10, fitted_rows=500)
+    fit_cells(vectors, "v", 10, fitted_rows=5000)
+    assert 300 < fitted[0] < 700 and fitted[1] == 3000
