@@ -91,3 +91,12 @@ def test_index_sync_reads_a_change_feed_that_is_a_folder(spark, sf001, tmp_path)
     state = catalogue.latest_catalogue_state(spark, str(tmp_path)).where("size(embedding) = 1024").select("uniqid", "version")
     synced = streams.sync_vector_index(spark, str(tmp_path), cells=2).select("uniqid", "version")
     assert 0 < synced.count() == state.count() and synced.exceptAll(state).count() == 0
+
+
+def test_answers_stream_reads_a_question_log_that_is_a_folder(spark, sf001, tmp_path):
+    for table in ("assistant_questions", "product_feed", "warranty_files"):
+        spark.read.parquet(os.path.join(sf001, f"{table}.parquet")).limit(50).write.parquet(str(tmp_path / f"{table}.parquet"))
+    log = spark.read.parquet(str(tmp_path / "assistant_questions.parquet"))
+    answered = streams.answer_questions_stream(spark, str(tmp_path)).select("question_id")
+    asked = log.where("trim(input) <> ''").select("question_id").distinct()
+    assert 0 < answered.count() == asked.count() and answered.exceptAll(asked).count() == 0
