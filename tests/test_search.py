@@ -58,6 +58,24 @@ def test_blocked_knn_equals_brute_force(spark, vectors_small, block):
     assert np.allclose([r.distance for r in got], [d for *_, d in sorted(want)])
 
 
+def test_exact_search_copies_no_vector_for_the_blocks_it_meets(spark, vectors_small):
+    queries, items = vectors_small
+    found = nearest_neighbours(
+        _frame(spark, queries, "q"), _frame(spark, items, "i"), 5,
+        query_key="q", query_vector="v", item_key="i", item_vector="v", query_block=5, item_block=7,
+    )
+    plan = found._jdf.queryExecution().toString()
+    assert "CartesianProduct" in plan and "_qv" not in plan and "_iv" not in plan
+    assert found.count() == 5 * len(queries)
+
+
+def test_search_among_no_items_finds_nothing(spark, vectors_small):
+    queries, items = vectors_small
+    keys = {"query_key": "q", "query_vector": "v", "item_key": "i", "item_vector": "v"}
+    assert nearest_neighbours(_frame(spark, queries, "q"), _frame(spark, items[-1:], "i"), 5, **keys).isEmpty()
+    assert nearest_neighbours(_frame(spark, [("none", None)], "q"), _frame(spark, items, "i"), 5, **keys).isEmpty()
+
+
 def test_k_above_item_count_and_self_exclusion(spark, vectors_small):
     _, items = vectors_small
     few = items[:3]
