@@ -50,6 +50,18 @@ def _surprise(hits: np.ndarray, seen: np.ndarray, share: float) -> np.ndarray:
     return seen * (np.nan_to_num(yes) + np.nan_to_num(no))
 
 
+def _among(names: np.ndarray, row: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the words that are in the sorted ``names``, and their places there, in few bytes."""
+    rows, codes = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    for start in range(0, len(word) if len(names) else 0, 1 << 18):
+        some = word[start : start + (1 << 18)]
+        at = np.minimum(np.searchsorted(names, some), len(names) - 1)
+        known = names[at] == some
+        rows.append(row[start : start + (1 << 18)][known].astype(np.int32))
+        codes.append(at[known].astype(np.int32))
+    return np.concatenate(rows), np.concatenate(codes)
+
+
 class WordModel:
     """Logistic regression on the words tied to a category beyond chance, and on earlier categories."""
 
@@ -108,17 +120,16 @@ class ToxicityChain:
 
     def fit(self, row: np.ndarray, word: np.ndarray, truth: np.ndarray) -> ToxicityChain:
         """Fit on documents given as ``word_sets`` and a 0/1 column of ``truth`` for each category."""
-        names, code, seen = np.unique(word, return_inverse=True, return_counts=True)
-        common = seen >= FEWEST
-        row, code = row[common[code]], (np.cumsum(common) - 1)[code[common[code]]]
-        names = names[common]
+        names, seen = np.unique(word, return_counts=True)
+        names = names[seen >= FEWEST]
+        row, code = _among(names, row, word)
         fold = np.arange(len(truth)) % FOLDS
         earlier = np.zeros((len(truth), 0))
         for k in range(len(self.categories)):
             unseen = np.zeros(len(truth))
             for f in range(FOLDS):
-                inside, number = fold != f, np.cumsum(fold != f) - 1
-                outside, other = fold == f, np.cumsum(fold == f) - 1
+                inside, number = fold != f, np.cumsum(fold != f, dtype=np.int32) - 1
+                outside, other = fold == f, np.cumsum(fold == f, dtype=np.int32) - 1
                 mine = inside[row]
                 model = WordModel().fit(names, number[row[mine]], code[mine], truth[inside, k], earlier[inside])
                 unseen[outside] = model.predict(other[row[~mine]], names[code[~mine]], int(outside.sum()), earlier[outside])
@@ -178,9 +189,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, Colum
     found = sample.select("doc_id", "truth", "text").mapInArrow(_numbered_words, "doc_id long, truth array<double>, words binary")
     found = without_copies([(np.frombuffer(r["words"], np.uint64), r["truth"]) for r in sorted(found.collect())])
     sets = [words for words, _ in found]
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    row = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
     word = np.concatenate([np.zeros(0, np.uint64), *sets])
     truth = np.array([t for _, t in found]).reshape(len(found), len(categories))
+    del found, sets  # the words are held once while the models are fitted
     return ToxicityChain(list(categories)).fit(row, word, truth)
 
 

@@ -1,6 +1,7 @@
 """Near-duplicates, benchmark leaks and toxicity on small made-up texts."""
 
 import random
+import tracemalloc
 from math import comb
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.components import components
 from shelfwise.llm.decontamination import with_leaks
 from shelfwise.llm.near_duplicates import BATCH, MISS, fewest_matches, near_duplicates
-from shelfwise.llm.toxicity import fit_toxicity, toxicity
+from shelfwise.llm.toxicity import ToxicityChain, fit_toxicity, toxicity
 
 RANDOM = random.Random(11)
 WORDS = ["".join(RANDOM.choices("abcdefghij", k=6)) for _ in range(900)]
@@ -95,3 +96,14 @@ def test_toxicity_on_unseen_documents(spark):
     assert found[2000].bad < 0.5 and found[2001].bad < 0.5
     empty = fit_toxicity(docs, labels.limit(0), {"bad": F.col("bad") == 1})
     assert docs.select(toxicity(F.col("text"), empty)["bad"].alias("p")).where("p > 0.5").count() == 0
+
+
+def test_fitting_holds_little_besides_the_words():
+    rng = np.random.default_rng(2)
+    row, word = np.repeat(np.arange(4000), 300), rng.integers(0, 50_000, 1_200_000).astype(np.uint64)
+    truth = (rng.random((4000, 2)) < 0.2).astype(float)
+    tracemalloc.start()
+    ToxicityChain(["bad", "worse"]).fit(row, word, truth)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4.5 * word.nbytes
