@@ -1,4 +1,4 @@
-"""Text embedding as an iterator pandas UDF with bounded model requests.
+"""Text embedding as an iterator Arrow UDF with bounded model requests.
 
 An *embedder* is any picklable object with ``name``, ``dimension`` and
 ``embed(texts: list[str]) -> array of shape (len(texts), dimension)``.  The
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
@@ -33,6 +33,7 @@ from pyspark.sql.types import ArrayType, FloatType
 from shelfwise.runtime import ship_package
 
 DEFAULT_BATCH_SIZE = 150
+ROWS_AT_ONCE = 1000  # vectors a task holds besides its cache, however many texts Spark hands it at once
 _TOKEN = re.compile(r"[^\W_]+")
 
 
@@ -56,18 +57,16 @@ class HashingEmbedder:
         self.topics = min(int(topics), self.dimension)
         self.name = name or f"shelfwise-hashing-{self.dimension}-v2"
 
-    def _vector(self, text: str) -> np.ndarray:
+    def _topics(self, text: str) -> np.ndarray:
         words = sorted(set(_TOKEN.findall(text.lower())))
-        short = sum((_direction(w, self.topics) for w in words), np.zeros(self.topics))
-        v = np.resize(short, self.dimension)
-        norm = np.sqrt(np.dot(v, v))
-        return v / norm if norm > 0 else v
+        return np.add.reduce([_direction(w, self.topics) for w in words]) if words else np.zeros(self.topics)
 
     def embed(self, texts: list[str]) -> np.ndarray:
-        out = np.zeros((len(texts), self.dimension), dtype=np.float32)
-        for row, text in enumerate(texts):
-            out[row] = self._vector(text)
-        return out
+        short = np.array([self._topics(text) for text in texts]).reshape(len(texts), self.topics)
+        repeated = np.arange(self.dimension) % self.topics
+        norms = np.array([np.sqrt(np.dot(v, v)) for v in short[:, repeated]])
+        short /= np.where(norms > 0, norms, 1)[:, None]
+        return short.astype(np.float32)[:, repeated]
 
 
 DEFAULT_EMBEDDER = HashingEmbedder()
@@ -117,17 +116,32 @@ def embed_texts(
     return out
 
 
+def vector_array(vectors: list) -> pa.Array:
+    """Vectors, some of them None, as an Arrow array of lists."""
+    known = [v for v in vectors if v is not None]
+    ends = np.cumsum([0 if v is None else len(v) for v in vectors], dtype=np.int32)
+    values = np.concatenate(known) if known else np.zeros(0, np.float32)
+    missing = pa.array([v is None for v in vectors], pa.bool_())
+    return pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), pa.array(values), mask=missing)
+
+
+def vector_batches(batches: Iterator[pa.Array], embedder, batch_size: int = DEFAULT_BATCH_SIZE) -> Iterator[pa.Array]:
+    """Vectors of all texts in order, in pieces of about ``ROWS_AT_ONCE`` however large the batches are."""
+    cache: OrderedDict = OrderedDict()
+    step = batch_size * max(1, ROWS_AT_ONCE // batch_size)
+    for texts in batches:
+        for start in range(0, len(texts), step):
+            yield vector_array(embed_texts(texts.slice(start, step).to_pylist(), embedder, batch_size, cache))
+
+
 def embed(text, embedder=DEFAULT_EMBEDDER, batch_size: int = DEFAULT_BATCH_SIZE) -> Column:
     """Column of ``array<float>`` vectors of ``text`` computed by ``embedder`` on executors."""
     ship_package()
     model = embedder
 
-    @F.pandas_udf(ArrayType(FloatType()))
-    def _embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        cache: OrderedDict = OrderedDict()
-        for texts in batches:
-            vectors = embed_texts(list(texts), model, batch_size, cache)
-            yield pd.Series(vectors, dtype=object)
+    @F.arrow_udf(ArrayType(FloatType()))
+    def _embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from vector_batches(batches, model, batch_size)
 
     c = F.col(text) if isinstance(text, str) else text
     # Marked nondeterministic so the optimizer never duplicates the model call

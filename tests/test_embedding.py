@@ -1,6 +1,7 @@
 import numpy as np
+import pyarrow as pa
 
-from shelfwise.operators.embedding import HashingEmbedder, embed, embed_texts
+from shelfwise.operators.embedding import ROWS_AT_ONCE, HashingEmbedder, embed, embed_texts, vector_batches
 
 
 class RecordingEmbedder(HashingEmbedder):
@@ -38,3 +39,13 @@ def test_similar_texts_are_closer():
     m = HashingEmbedder()
     a, b, c = m.embed(["organic aloe face wash", "aloe face wash organic", "steel garden hose"])
     assert np.linalg.norm(a - b) < np.linalg.norm(a - c)
+
+
+def test_large_batches_come_back_in_pieces():
+    model = HashingEmbedder(dimension=16)
+    texts = [None if i % 7 == 0 else f"text {i}" for i in range(2 * ROWS_AT_ONCE + 5)]
+    pieces = list(vector_batches(iter([pa.array(texts), pa.array([], pa.string())]), model))
+    assert max(map(len, pieces)) <= ROWS_AT_ONCE
+    found = pa.concat_arrays(pieces).to_pylist()
+    assert [v is None for v in found] == [t is None for t in texts]
+    assert np.array_equal(np.float32(found[-1]), model.embed(texts[-1:])[0])
