@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from shelfwise.operators.ivf import (
     search_index,
     validate_index_input,
 )
-from shelfwise.operators.knn import few_directions, nearest_neighbours
+from shelfwise.operators.knn import few_directions, near_pairs, nearest_neighbours
 from shelfwise.plans import retrieval, vectors
 from shelfwise.sources.tables import scratch_path
 
@@ -227,3 +229,23 @@ def test_cells_are_fitted_to_a_bounded_sample(spark, monkeypatch):
     fit_cells(vectors, "v", 10, fitted_rows=500)
     fit_cells(vectors, "v", 10, fitted_rows=5000)
     assert 300 < fitted[0] < 700 and fitted[1] == 3000
+
+
+@pytest.mark.parametrize("count", [3, 700, 4096, 60_001])
+def test_near_pairs_hold_few_scores_and_miss_none(count):
+    rng = np.random.default_rng(5)
+    Q, X, k = rng.normal(size=(64, 8)), rng.normal(size=(count, 8)), 5
+    barred = rng.random((64, count)) < 0.3
+    tracemalloc.start()
+    row, col, distance = near_pairs(Q, X, k, barred)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12_000_000  # all scores at once would take 15 MB for the largest table
+    found = set(zip(row.tolist(), col.tolist()))
+    for q in range(len(Q)):
+        exact = np.linalg.norm(X - Q[q], axis=1)
+        exact[barred[q]] = np.inf
+        nearest = [i for i in np.argsort(exact)[:k].tolist() if np.isfinite(exact[i])]
+        assert all((q, i) in found for i in nearest)
+    assert not barred[row, col].any()
+    assert np.allclose(distance, np.linalg.norm(Q[row] - X[col], axis=1))
