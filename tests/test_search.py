@@ -14,7 +14,7 @@ from shelfwise.operators.ivf import (
     search_index,
     validate_index_input,
 )
-from shelfwise.operators.knn import few_directions, near_pairs, nearest_neighbours
+from shelfwise.operators.knn import _blocks, few_directions, near_pairs, nearest_neighbours
 from shelfwise.plans import retrieval, vectors
 from shelfwise.sources.tables import scratch_path
 
@@ -249,3 +249,21 @@ def test_near_pairs_hold_few_scores_and_miss_none(count):
         assert all((q, i) in found for i in nearest)
     assert not barred[row, col].any()
     assert np.allclose(distance, np.linalg.norm(Q[row] - X[col], axis=1))
+
+
+def test_items_are_not_copied_for_every_block_whose_queries_probe_them(spark):
+    probes = "array(id % 20, (id * 7 + 3) % 20, (id * 7 + 3) % 20)"
+    q = spark.range(400).selectExpr("id as _qk", "array(float(id), 1f) as _qv", f"transform({probes}, c -> int(c)) as _probes")
+    it = spark.range(1000).selectExpr("id as _ik", "array(float(id), 0f) as _iv", "int(id % 20) as _cell", "id as _tie")
+    asked, among = _blocks(q, it, scratch_path(spark, "blocks"), 8192, 8192)
+    copies = [side.count().agg(F.sum("count")).first()[0] for side in (asked, among)]
+    assert sum(copies) <= 2 * 400 + 1000
+    found = nearest_neighbours(
+        q, it, 3, query_key="_qk", query_vector="_qv", item_key="_ik", item_vector="_iv", query_probes="_probes", item_cell="_cell"
+    )
+    ranked = {}
+    for r in found.orderBy("_qk", "rank").collect():
+        ranked.setdefault(r[0], []).append(r["_ik"])
+    for i in range(400):
+        cells = {i % 20, (i * 7 + 3) % 20}
+        assert ranked[i] == sorted((x for x in range(1000) if x % 20 in cells), key=lambda x: (abs(x - i), x))[:3]
