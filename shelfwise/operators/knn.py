@@ -59,12 +59,14 @@ from shelfwise.sources.tables import scratch_path, write_snapshot
 QUERY_BLOCK = 8192
 ITEM_BLOCK = 8192
 _SMALLER = 4  # so many times smaller query blocks, as long as there are fewer blocks than cores
-_LARGER = 4  # so many times larger blocks of vectors that were cut to a few coordinates
+_LARGER = 4  # so many times larger blocks of queries that were cut to a few coordinates
+_LARGER_ITEMS = 8  # the same for items: the fewer blocks they form, the fewer candidates are left to rank
 _SAMPLED = 600  # queries that tell in which directions queries vary
 _OUTSIDE = 1e-9  # share of a vector's length that rounding may leave outside its directions
 _MARGIN = 2e-6
 _QUERY_CHUNK = 128
-_TILE = 8  # items compared at once, in multiples of the columns that tell the limit
+_TILE = 2048  # items compared at once
+_WIDTH = 128  # least scores, or more for many neighbours, that tell a query's limit
 _PAIRS_AT_ONCE = 4096
 
 
@@ -96,25 +98,22 @@ def ordering(X: np.ndarray) -> tuple[np.ndarray, float]:
     return rows, float(np.sqrt(2 * largest))
 
 
-def _folded(scores: np.ndarray, width: int, least: np.ndarray | None) -> np.ndarray:
-    """The least score of each row in every ``width``-th column, over these scores and those that gave ``least``."""
-    if least is None:
-        if scores.shape[1] < 2 * width:
-            return scores
-        least, scores = scores[:, :width].copy(), scores[:, width:]
-    for start in range(0, scores.shape[1] - width + 1, width):
-        np.minimum(least, scores[:, start : start + width], out=least)
-    return least
+def _at_most(scores: np.ndarray, least: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(item, query) of the ``scores``, a row for each item, that do not exceed their query's limit; few do.
 
-
-def _at_most(scores: np.ndarray, limit: np.ndarray) -> np.ndarray:
-    """Positions in the flattened ``scores`` that do not exceed their row's limit; few do."""
-    below = (scores <= limit[:, None]).ravel()
+    ``least`` holds each query's least score among every so many items, so that most scores need no look.
+    """
+    below = (least <= limit).ravel()
     if below.size % 8:
-        return np.flatnonzero(below)
-    eights = np.flatnonzero(below.view(np.uint64))
-    near = (eights[:, None] * 8 + np.arange(8)).ravel()
-    return near[below[near]]
+        near = np.flatnonzero(below)
+    else:
+        eights = np.flatnonzero(below.view(np.uint64))
+        near = (eights[:, None] * 8 + np.arange(8)).ravel()
+        near = near[below[near]]
+    first, query = np.divmod(near, len(limit))
+    items = first[:, None] + np.arange(0, len(scores), len(least))
+    hit, part = np.nonzero(scores[items, query[:, None]] <= limit[query, None])
+    return items[hit, part], query[hit]
 
 
 def near_pairs(
@@ -134,22 +133,26 @@ def near_pairs(
     reach = np.where(usable, length, 0) + longest
     slack = ((Q.shape[1] + 8) * np.finfo(np.float32).eps * reach + _MARGIN) * reach + _MARGIN**2
     # Items come in tiles whose scores stay in the processor's cache.  The limit can only fall from tile to tile.
-    width, least, found = max(512, 8 * k), None, []
-    room = np.empty(len(Q) * min(len(X), _TILE * width), rows.dtype)
-    for number, start in enumerate(range(0, len(X), _TILE * width)):
-        tile = slice(start, start + _TILE * width)
+    width, lowest, found = max(_WIDTH, 8 * k), None, []
+    size = width * max(1, _TILE // width)
+    room = np.empty(len(Q) * min(len(X), size), rows.dtype)
+    for number, start in enumerate(range(0, len(X), size)):
+        tile = slice(start, start + size)
         part = rows[tile]
-        scores = np.matmul(asked, part.T, out=room[: len(Q) * len(part)].reshape(len(Q), -1))
+        scores = np.matmul(part, asked.T, out=room[: len(Q) * len(part)].reshape(-1, len(Q)))
         if barred is not None:
-            scores[barred[:, tile]] = np.inf
-        least = _folded(scores, width, least)
+            np.copyto(scores, np.inf, where=barred[:, tile].T)
+        least = scores if len(part) % width else scores.reshape(-1, width, len(Q)).min(axis=0)
+        if lowest is None:
+            lowest = least.copy()
+        elif len(least) == width:
+            np.minimum(lowest, least, out=lowest)
         if number & (number - 1) == 0 or tile.stop >= len(X):
-            kth = min(k, least.shape[1]) - 1
-            limit = np.partition(least, kth, axis=1)[:, kth] + slack
+            kth = min(k, len(lowest)) - 1
+            limit = np.partition(lowest.T, kth, axis=1)[:, kth] + slack
             limit = np.where(usable, np.minimum(limit, np.finfo(rows.dtype).max), -np.inf).astype(rows.dtype)
-        at = _at_most(scores, limit)
-        row, col = np.divmod(at, scores.shape[1])
-        found.append((row, col + start, scores.ravel()[at]))
+        col, row = _at_most(scores, least, limit)
+        found.append((row, col + start, scores[col, row]))
     row, col, score = (np.concatenate(part) for part in zip(*found))
     kept = score <= limit[row]
     row, col = row[kept], col[kept]
@@ -197,7 +200,7 @@ def _block_topk(k: int, exclude_self: bool, differ: bool, below: bool, schema: p
         found, ordered = [], ordering(X)
         for start in range(0, len(Q), _QUERY_CHUNK):
             some = slice(start, start + _QUERY_CHUNK)
-            barred = np.zeros((len(Q[some]), len(X)), bool) if all_open else ~open_cells[some][:, cell]
+            barred = np.zeros((len(X), len(Q[some])), bool).T if all_open else ~open_cells[some].T[cell].T
             for mine, theirs in unequal:
                 barred |= mine[some, None] == theirs[None, :]
             if below:
@@ -420,10 +423,11 @@ def nearest_neighbours(
     out_schema = StructType(out_fields)
     run = _block_topk(k, exclude_self, differ is not None, below is not None, to_arrow_schema(out_schema))
 
-    def compared(asked: DataFrame, among: DataFrame, label: str, larger: int = 1) -> DataFrame:
+    def compared(asked: DataFrame, among: DataFrame, label: str, larger: tuple[int, int] = (1, 1)) -> DataFrame:
+        sizes = query_block * larger[0], item_block * larger[1]
         if not (item_cell and by_cell):
-            return _every_pair(asked, among, f"{path}/{label}", query_block * larger, item_block * larger, run, out_schema)
-        pair = _blocks(asked, among, f"{path}/{label}", query_block * larger, item_block * larger)
+            return _every_pair(asked, among, f"{path}/{label}", *sizes, run, out_schema)
+        pair = _blocks(asked, among, f"{path}/{label}", *sizes)
         return pair[0].cogroup(pair[1]).applyInArrow(run, schema=out_schema)
 
     directions = few_directions(q, "_qv")
@@ -434,7 +438,7 @@ def nearest_neighbours(
         short = short.withColumn("_qv", F.when(F.element_at("_short", -1) != 0, F.col("_qv")))
         short = write_snapshot(short, f"{path}/short_queries")
         few = write_snapshot(it.withColumn("_iv", coordinates("_iv", directions)), f"{path}/short_items")
-        local = compared(short.where("_qv is null").withColumn("_qv", F.col("_short")).drop("_short"), few, "short", _LARGER)
+        local = compared(short.where("_qv is null").withColumn("_qv", F.col("_short")).drop("_short"), few, "short", (_LARGER, _LARGER_ITEMS))
         outside = short.where("_qv is not null").drop("_short")
         if not outside.isEmpty():
             local = local.unionByName(compared(outside, it, "whole"))

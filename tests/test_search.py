@@ -14,7 +14,7 @@ from shelfwise.operators.ivf import (
     search_index,
     validate_index_input,
 )
-from shelfwise.operators.knn import _blocks, few_directions, near_pairs, nearest_neighbours
+from shelfwise.operators.knn import _blocks, few_directions, near_pairs, nearest_neighbours, ordering
 from shelfwise.plans import retrieval, vectors
 from shelfwise.sources.tables import scratch_path
 
@@ -251,6 +251,17 @@ def test_near_pairs_hold_few_scores_and_miss_none(count):
     assert np.allclose(distance, np.linalg.norm(Q[row] - X[col], axis=1))
 
 
+def test_scores_of_a_tile_fit_a_processor_cache():
+    rng = np.random.default_rng(6)
+    Q, X = rng.normal(size=(128, 32)), rng.normal(size=(32_768, 32))
+    ordered = ordering(X)
+    tracemalloc.start()
+    near_pairs(Q, X, 2, None, ordered)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1_600_000
+
+
 def test_items_are_not_copied_for_every_block_whose_queries_probe_them(spark):
     probes = "array(id % 20, (id * 7 + 3) % 20, (id * 7 + 3) % 20)"
     q = spark.range(400).selectExpr("id as _qk", "array(float(id), 1f) as _qv", f"transform({probes}, c -> int(c)) as _probes")
