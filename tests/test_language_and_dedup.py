@@ -72,3 +72,7 @@ def test_lowest_row_gives_one_row_per_key(spark):
     df = spark.createDataFrame(rows, "id int, text string, cls string")
     out = sorted((r.text, r.id, r.cls) for r in lowest_row(df, "text", "id", ["cls"]).collect())
     assert out == [("a", 1, "y"), ("b", None, "w")]
+
+
+def test_language_is_detected_from_one_reading_of_the_text(spark):
+    assert str(detect_language("description")).count("description") == 1
